@@ -15,7 +15,7 @@ earlier rows with the same key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadmill.functions import rules as R
 from leadmill.functions import text as T
@@ -39,11 +39,13 @@ def max_stored_id(leads: DataFrame) -> int:
     return int(value or 0)
 
 
-def _key_stats(valid: DataFrame, leads: DataFrame, order: str) -> DataFrame:
+def _key_stats(valid: DataFrame, leads: DataFrame, order) -> DataFrame:
     """Per duplicate key: first valid order value of the run and the stored history (one shuffle)."""
-    incoming = valid.select(*dedup.KEY, F.col(order).alias("_o"), F.lit(None).cast("bigint").alias("_id"))
+    order = F.col(order) if isinstance(order, str) else order
+    incoming = valid.select(*dedup.KEY, order.alias("_o"), F.lit(None).cast("bigint").alias("_id"))
+    o_type = incoming.schema["_o"].dataType.simpleString()
     stored = dedup.with_dup_key(leads.select("id", "category", "city", "context", "budget")).select(
-        *dedup.KEY, F.lit(None).cast("bigint").alias("_o"), F.col("id").alias("_id"))
+        *dedup.KEY, F.lit(None).cast(o_type).alias("_o"), F.col("id").alias("_id"))
     return (incoming.unionByName(stored).groupBy(*dedup.KEY)
             .agg(F.min("_o").alias("first_order"), F.max("_id").alias("dup_of_lead"),
                  F.count("_id").alias("dup_matches")))
@@ -191,3 +193,51 @@ def run_log_rows(tasks: DataFrame, duplicates: DataFrame, key_cols: list[str]) -
         F.concat(F.lit("Matched existing opportunity #"), F.col("duplicate_of").cast("string")).alias("detail"),
         F.col("received_at").alias("created_at"))
     return created.unionByName(dups)
+
+
+def dense_ids(created: DataFrame, group: str, group_order: list[str], within: str, id_base: int,
+              out: str = "lead_id") -> DataFrame:
+    """Number created rows base+1, base+2, ... in (group order, within) order.
+
+    Counts per group (one row per file or document) get running offsets; rows are
+    numbered inside their group, so no window spans the whole table.
+    """
+    counts = created.groupBy(group, *group_order).agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy(*group_order, group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(group).orderBy(within)
+    return (created.join(offsets, group)
+            .withColumn(out, (F.lit(id_base) + F.col("_off") + F.row_number().over(inside)).cast("bigint"))
+            .drop("_off"))
+
+
+def resolve_reject_outcomes(incoming: DataFrame, leads: DataFrame, order: Column, id_base: int,
+                            group: str, group_order: list[str], within: str) -> DataFrame:
+    """Reject-mode outcomes for file-like sources (CSV records, feed items).
+
+    ``order`` is a total arrival order (a struct); new lead ids follow it densely. A
+    duplicate names the stored lead with its key or, for a key new to history, the lead
+    created from the key's first arrival.
+    """
+    keyed = dedup.with_dup_key(incoming.where(F.col("error").isNull())).withColumn("_ord", order)
+    stats = _key_stats(keyed, leads, "_ord")
+    keyed = keyed.join(stats, list(dedup.KEY), "left")
+    is_created = F.col("dup_of_lead").isNull() & (F.col("first_order") == F.col("_ord"))
+    created = dense_ids(keyed.where(is_created), group, group_order, within, id_base)
+    created_ids = created.select(*dedup.KEY, F.col("lead_id").alias("_first_lead"))
+    dups = (keyed.where(~is_created).join(created_ids, list(dedup.KEY), "left")
+            .withColumn("lead_id", F.lit(None).cast("bigint"))
+            .withColumn("duplicate_of", F.coalesce("dup_of_lead", "_first_lead"))
+            .drop("_first_lead"))
+    valid = (created.withColumn("duplicate_of", F.lit(None).cast("bigint")).unionByName(dups)
+             .withColumn("outcome", F.when(F.col("lead_id").isNotNull(), "created").otherwise("duplicate"))
+             .withColumn("duplicate_probability", F.lit(0))
+             .withColumn("error", F.when(F.col("outcome") == "duplicate",
+                                         F.concat(F.lit(DUPLICATE_ERROR), F.col("duplicate_of").cast("string"))))
+             .drop("_ord", "first_order", "dup_of_lead", "dup_matches", *dedup.KEY))
+    invalid = (incoming.where(F.col("error").isNotNull())
+               .withColumn("lead_id", F.lit(None).cast("bigint"))
+               .withColumn("duplicate_of", F.lit(None).cast("bigint"))
+               .withColumn("outcome", F.lit("error"))
+               .withColumn("duplicate_probability", F.lit(None).cast("int")))
+    return valid.unionByName(invalid)
