@@ -13,6 +13,7 @@ from leadmill.operators.scoring import score_leads as _score
 from leadmill.sources.csv_uploads import header_check, parse_uploads
 from leadmill.sources.feeds import item_fields, parse_feeds
 from leadmill.sources.payloads import PASSTHROUGH_KEYS, text_budget, validation_error
+from leadmill.session import cut_lineage
 from leadmill.sources.tables import Catalog
 
 MALFORMED_FEED = "Malformed feed"
@@ -57,8 +58,8 @@ class CsvImport:
             F.lit("Line "), F.col("line_no"), F.lit(": "), validation_error(F.lit(True)))))
         self.id_base = intake.max_stored_id(cat.leads)
         order = F.struct("received_at", "upload_id", "line_no")
-        self.outcomes = intake.resolve_reject_outcomes(rec, cat.leads, order, self.id_base, "upload_id",
-                                                       ["received_at"], "line_no")
+        self.outcomes = cut_lineage(intake.resolve_reject_outcomes(rec, cat.leads, order, self.id_base, "upload_id",
+                                                                   ["received_at"], "line_no"))
         created = self.outcomes.where(F.col("outcome") == "created")
         self.lead_rows = intake.build_lead_rows(_score(created, active_profiles(cat.client_profiles), "lead_id"))
         self.meta = meta
@@ -137,8 +138,8 @@ class FeedDiscovery:
         rec = rec.withColumn("error", validation_error(F.lit(True)))
         self.id_base = intake.max_stored_id(cat.leads)
         order = F.struct("received_at", "fetch_id", "item_no")
-        self.outcomes = intake.resolve_reject_outcomes(rec, cat.leads, order, self.id_base, "fetch_id",
-                                                       ["received_at"], "item_no")
+        self.outcomes = cut_lineage(intake.resolve_reject_outcomes(rec, cat.leads, order, self.id_base, "fetch_id",
+                                                                   ["received_at"], "item_no"))
         created = self.outcomes.where(F.col("outcome") == "created")
         self.lead_rows = intake.build_lead_rows(_score(created, active_profiles(cat.client_profiles), "lead_id"))
 

@@ -13,13 +13,19 @@ from leadmill.operators.matching import client_fit_pairs, best_client as _best_c
 from leadmill.operators.prepare import active_profiles, agent_names
 from leadmill.operators.scoring import score_leads as _score, with_text_signals
 from leadmill.sources.payloads import normalize_payloads, validation_error
+from leadmill.session import cut_lineage
 from leadmill.sources.tables import Catalog
 
 
 def normalized_payloads(cat: Catalog) -> DataFrame:
-    """Distinct payloads with normalized fields and their first validation error."""
+    """Distinct payloads with normalized fields and their first validation error.
+
+    Stored once in the checkpoint folder: every intake step filters and joins on these
+    columns, and without the cut the normalization would be re-evaluated inside each
+    pushed-down filter.
+    """
     norm = normalize_payloads(cat.intake_payloads)
-    return norm.withColumn("error", validation_error())
+    return cut_lineage(norm.withColumn("error", validation_error()), "normalized-payloads")
 
 
 def valid_payloads(cat: Catalog) -> DataFrame:
@@ -169,7 +175,7 @@ class JsonIntake:
         self.cat = cat
         incoming = normalized_payloads(cat)
         self.id_base = intake.max_stored_id(cat.leads)
-        self.outcomes = intake.resolve_outcomes(incoming, cat.leads, "seq", self.id_base)
+        self.outcomes = cut_lineage(intake.resolve_outcomes(incoming, cat.leads, "seq", self.id_base), "outcomes")
         created = self.outcomes.where(F.col("outcome") == "created")
         scored = _score(created, active_profiles(cat.client_profiles), "seq")
         self.lead_rows = intake.build_lead_rows(scored, agent_names(cat.app_users))

@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC wall time for zone-less timestamps,
-# adaptive execution (skewed join splitting, partition coalescing), and
-# variants that keep the last of repeated JSON keys like a JSON object load does.
+# adaptive execution (skewed join splitting, partition coalescing), variants that
+# keep the last of repeated JSON keys like a JSON object load does, and no constraint
+# propagation: the rule columns are long chains of aliases over the same inputs, on
+# which inferring constraints grows combinatorially while gaining no pushdown.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -43,7 +46,8 @@ def build_session(master: str | None = None, app_name: str = "leadmill",
 
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the SQL settings that can change at runtime on an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys",
+                "spark.sql.constraintPropagation.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
@@ -94,3 +98,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df, name: str = "stage"):
+    """Write ``df`` as Parquet in the shared checkpoint folder and continue from the stored rows.
+
+    Used where one intermediate result feeds several outputs: it is computed once, the
+    downstream plans stay small and get real size statistics, and a lost executor
+    recomputes from the stored rows instead of from the sources.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -21,21 +21,24 @@ PASSTHROUGH_KEYS = ("status", "owner", "next_action", "notes", "tone", "due_date
                     "attachment_name", "attachment_path", "attachment_type")
 
 
-def _vtype(key: str) -> Column:
-    return F.expr(f"schema_of_variant(try_variant_get(_v, '$.{key}', 'variant'))")
+# Every payload key read by intake; each is extracted once as (type, text).
+KEYS = ("source", "category", "city", "context", "lead_context", "budget", "source_url", "source_reference",
+        "raw_source_text", "contact_info", "contact") + PASSTHROUGH_KEYS
 
 
-def _vtext(key: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{key}', 'string')")
+def _extract(key: str) -> list[Column]:
+    path = f"'$.{key}'"
+    return [F.expr(f"schema_of_variant(try_variant_get(_v, {path}, 'variant'))").alias(f"_t_{key}"),
+            F.expr(f"try_variant_get(_v, {path}, 'string')").alias(f"_s_{key}")]
 
 
 def _truthy(key: str) -> Column:
     """The value is present and not null, '', false or a numeric zero."""
-    t, s = _vtype(key), _vtext(key)
+    t, s = F.col(f"_t_{key}"), F.col(f"_s_{key}")
     return (F.when(t.isNull() | (t == "VOID"), False)
             .when(t == "STRING", s != "")
             .when(t == "BOOLEAN", s == "true")
-            .when(t.rlike(_NUMERIC), F.expr(f"try_variant_get(_v, '$.{key}', 'double')") != 0)
+            .when(t.rlike(_NUMERIC), s.try_cast("double") != 0)
             .otherwise(True))
 
 
@@ -43,21 +46,20 @@ def field_or(keys: tuple[str, ...], default: Column | None) -> Column:
     """First truthy value of the keys as text, else the default (NULL if none given)."""
     expr = None
     for key in keys:
-        cond = _truthy(key)
-        expr = F.when(cond, _vtext(key)) if expr is None else expr.when(cond, _vtext(key))
+        cond, value = F.col(f"_ok_{key}"), F.col(f"_s_{key}")
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr.otherwise(default if default is not None else F.lit(None).cast("string"))
 
 
 def budget_value() -> Column:
     """Budget as a 64-bit whole number, NULL when it is not one (see module doc)."""
-    t, s = _vtype("budget"), _vtext("budget")
-    text = strip_ws(s)
-    from_text = F.when(text.rlike(_WHOLE_NUMBER_TEXT),
-                       F.expr("try_cast(regexp_replace(_btext, '_', '') AS BIGINT)"))
-    return (F.when(~_truthy("budget"), F.lit(0).cast("bigint"))
+    t = F.col("_t_budget")
+    text = strip_ws(F.col("_s_budget"))
+    from_text = F.when(text.rlike(_WHOLE_NUMBER_TEXT), F.regexp_replace(text, "_", "").try_cast("bigint"))
+    return (F.when(~F.col("_ok_budget"), F.lit(0).cast("bigint"))
             .when(t == "BOOLEAN", F.lit(1).cast("bigint"))
             .when(t.rlike(_NUMERIC), F.expr("try_variant_get(_v, '$.budget', 'bigint')"))
-            .when(t == "STRING", from_text.cast("bigint"))
+            .when(t == "STRING", from_text)
             .otherwise(F.lit(None).cast("bigint")))
 
 
@@ -76,27 +78,28 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     city, context, budget, source_url, raw_source_text, contact_info and the
     pass-through keys prefixed ``in_`` (NULL when falsy).
     """
-    parsed = payloads.withColumn("_v", F.expr("try_parse_json(body)"))
-    parsed = parsed.withColumn(
-        "is_object", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False)))
-    parsed = parsed.withColumn("_btext", strip_ws(_vtext("budget")))
+    base = ["seq", "received_at", "channel", "actor"]
+    parsed = payloads.select(*base, F.expr("try_parse_json(body)").alias("_v"))
+    typed = parsed.select(*base, "_v", *[c for k in KEYS for c in _extract(k)])
+    flagged = typed.select(
+        *base, "_v", *[F.col(f"_s_{k}") for k in KEYS], F.col("_t_budget"),
+        F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        *[_truthy(k).alias(f"_ok_{k}") for k in KEYS])
     context = strip_ws(field_or(("context", "lead_context"), F.lit("")))
-    out = parsed.select(
-        "seq", "received_at", "channel", "actor", "is_object",
+    out = flagged.select(
+        *base, "is_object",
         strip_ws(field_or(("source",), channel_source("channel"))).alias("source"),
         strip_ws(field_or(("category",), F.lit(""))).alias("category"),
         strip_ws(field_or(("city",), F.lit(""))).alias("city"),
         context.alias("context"),
         budget_value().alias("budget"),
         strip_ws(field_or(("source_url", "source_reference"), F.lit(""))).alias("source_url"),
-        F.when(_truthy("raw_source_text"), strip_ws(_vtext("raw_source_text"))).alias("_raw"),
+        F.coalesce(F.when(F.col("_ok_raw_source_text"), strip_ws(F.col("_s_raw_source_text"))), context)
+        .alias("raw_source_text"),
         strip_ws(field_or(("contact_info", "contact"), F.lit(""))).alias("contact_info"),
         *[field_or((k,), None).alias(f"in_{k}") for k in PASSTHROUGH_KEYS],
     )
-    return (out.withColumn("raw_source_text", F.coalesce("_raw", "context")).drop("_raw")
-            .select("seq", "received_at", "channel", "actor", "is_object", "source", "category", "city",
-                    "context", "budget", "source_url", "raw_source_text", "contact_info",
-                    *[f"in_{k}" for k in PASSTHROUGH_KEYS]))
+    return out
 
 
 def validation_error(is_object="is_object", budget="budget", category="category",
