@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from leadmill.functions import rules as R
 from leadmill.functions.text import strip_ws
 
-_NUMERIC = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_WHOLE_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(_[0-9]+)*$"
 
 # Optional payload keys carried into the stored lead as given.
@@ -26,6 +26,10 @@ KEYS = ("source", "category", "city", "context", "lead_context", "budget", "sour
         "raw_source_text", "contact_info", "contact") + PASSTHROUGH_KEYS
 
 
+def _is_number(t: Column) -> Column:
+    return t.isin(*_WHOLE_TYPES) | t.startswith("DECIMAL")
+
+
 def _extract(key: str) -> list[Column]:
     path = f"'$.{key}'"
     return [F.expr(f"schema_of_variant(try_variant_get(_v, {path}, 'variant'))").alias(f"_t_{key}"),
@@ -38,7 +42,7 @@ def _truthy(key: str) -> Column:
     return (F.when(t.isNull() | (t == "VOID"), False)
             .when(t == "STRING", s != "")
             .when(t == "BOOLEAN", s == "true")
-            .when(t.rlike(_NUMERIC), s.try_cast("double") != 0)
+            .when(_is_number(t), s.try_cast("double") != 0)
             .otherwise(True))
 
 
@@ -58,7 +62,7 @@ def budget_value() -> Column:
     from_text = F.when(text.rlike(_WHOLE_NUMBER_TEXT), F.regexp_replace(text, "_", "").try_cast("bigint"))
     return (F.when(~F.col("_ok_budget"), F.lit(0).cast("bigint"))
             .when(t == "BOOLEAN", F.lit(1).cast("bigint"))
-            .when(t.rlike(_NUMERIC), F.expr("try_variant_get(_v, '$.budget', 'bigint')"))
+            .when(_is_number(t), F.expr("try_variant_get(_v, '$.budget', 'bigint')"))
             .when(t == "STRING", from_text)
             .otherwise(F.lit(None).cast("bigint")))
 

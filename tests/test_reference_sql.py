@@ -6,7 +6,8 @@ import math
 import duckdb
 import pytest
 
-from leadmill.plans import dashboard as D, profile_jobs as P
+from leadmill.plans import dashboard as D, exports as E, lifecycle_jobs as LJ, profile_jobs as P
+from leadmill.plans import reference_sql as Q
 from leadmill.sources.tables import TABLES
 
 CASES = [
@@ -17,6 +18,14 @@ CASES = [
     (D.filter_leads, D.FILTER_LEADS_SQL), (D.recent_activity, D.RECENT_ACTIVITY_SQL),
     (D.recent_audit, D.RECENT_AUDIT_SQL), (P.review_sentiment, P.REVIEW_SENTIMENT_SQL),
     (P.duplicate_clusters, P.DUPLICATE_CLUSTERS_SQL),
+    (D.leads_with_client, Q.LEADS_WITH_CLIENT_SQL), (D.tasks_with_context, Q.TASKS_WITH_CONTEXT_SQL),
+    (D.lead_feed, Q.LEAD_FEED_SQL), (D.open_task_queue, Q.OPEN_TASK_QUEUE_SQL),
+    (D.approval_queue, Q.APPROVAL_QUEUE_SQL), (P.review_queue, Q.REVIEW_QUEUE_SQL),
+    (D.client_directory, Q.CLIENT_DIRECTORY_SQL), (D.user_directory, Q.USER_DIRECTORY_SQL),
+    (D.metrics_snapshot, Q.METRICS_SNAPSHOT_SQL), (D.automation_status, Q.AUTOMATION_STATUS_SQL),
+    (LJ.command_rejects, Q.COMMAND_REJECTS_SQL), (LJ.close_tasks, Q.CLOSE_TASKS_SQL),
+    (LJ.reschedule_tasks, Q.RESCHEDULE_TASKS_SQL), (LJ.lifecycle_audit, Q.LIFECYCLE_AUDIT_SQL),
+    (E.task_csv_export, Q.TASK_CSV_EXPORT_SQL),
 ]
 
 
