@@ -109,6 +109,14 @@ def apply_to_leads(leads: DataFrame, acc: DataFrame) -> DataFrame:
             .withColumn("new_updated_at", F.coalesce("f_updated_at", "updated_at")))
 
 
+def lead_owners(leads: DataFrame, acc: DataFrame) -> DataFrame:
+    """(lead_id, lead_owner): the owner of each lead's last accepted assignment, else the stored owner."""
+    last = (acc.where(F.col("op") == "assign").groupBy(F.col("target_id").alias("lead_id"))
+            .agg(F.max_by(null_as_empty("owner"), "seq").alias("_owner")))
+    return (leads.select(F.col("id").alias("lead_id"), "owner").join(last, "lead_id", "left")
+            .select("lead_id", F.coalesce("_owner", "owner").alias("lead_owner")))
+
+
 def close_fold(acc: DataFrame) -> DataFrame:
     return (acc.where(F.col("op") == "close").groupBy(F.col("target_id").alias("task_id"))
             .agg(F.min("seq").alias("first_close_seq"), F.count("*").alias("close_commands")))

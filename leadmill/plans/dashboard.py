@@ -416,14 +416,13 @@ def kpis_per_agent(spark: SparkSession, root: str) -> DataFrame:
     per_owner = leads.unionByName(tasks).groupBy("owner").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("_l", "_q", "_h", "_c", "_t")],
         F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias("_v"))
-    unassigned = per_owner.where(F.col("owner") == "Unassigned").select(
-        *[F.col(c).alias(f"u{c}") for c in ("_l", "_q", "_h", "_c", "_v")])
+    # The 'Unassigned' totals are a single row: read once on the driver and added as literals.
+    row = per_owner.where(F.col("owner") == "Unassigned").first()
+    shared = {c: (row[c] if row is not None else 0) for c in ("_l", "_q", "_h", "_c", "_v")}
     agents = _agent_users(cat.app_users).select(F.col("id").alias("user_id"), "name")
     own = agents.join(per_owner, F.col("name") == F.col("owner"), "left")
-    # 'Unassigned' totals are one row: joined on a constant key, not a cartesian product.
-    own = own.withColumn("_one", F.lit(1)).join(unassigned.withColumn("_one", F.lit(1)), "_one", "left")
     add = lambda c: (F.coalesce(F.col(c), F.lit(0)) + F.when(F.col("name") == "Unassigned", 0)
-                     .otherwise(F.coalesce(F.col(f"u{c}"), F.lit(0)))).cast("bigint")
+                     .otherwise(F.lit(shared[c]))).cast("bigint")
     out = own.select("user_id", "name", add("_l").alias("lead_count"), add("_q").alias("qualified_count"),
                      add("_h").alias("high_priority_leads"),
                      F.coalesce("_t", F.lit(0)).cast("bigint").alias("follow_up_queue"),

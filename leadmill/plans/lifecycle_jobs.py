@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadmill.operators import lifecycle as L
+from leadmill.session import cut_lineage
 from leadmill.sources.tables import Catalog
 
 
-def _accepted(cat: Catalog) -> DataFrame:
-    return L.accepted(cat.lead_commands, cat.leads)
+def _accepted(cat: Catalog, reused: bool = False) -> DataFrame:
+    """Accepted distinct commands; stored once in the checkpoint folder when a job reads them several times."""
+    acc = L.accepted(cat.lead_commands, cat.leads)
+    return cut_lineage(acc, "accepted-commands") if reused else acc
 
 
 def command_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +25,7 @@ def command_rejects(spark: SparkSession, root: str) -> DataFrame:
 def apply_status(spark: SparkSession, root: str) -> DataFrame:
     """Final status and accumulated notes of every lead after accepted status and approve commands."""
     cat = Catalog(spark, root)
-    out = L.apply_to_leads(cat.leads, _accepted(cat))
+    out = L.apply_to_leads(cat.leads, _accepted(cat, reused=True))
     return out.select("id", F.col("new_status").alias("status"), F.col("new_notes").alias("notes"),
                       F.coalesce("status_changes", F.lit(0)).cast("bigint").alias("status_changes"))
 
@@ -40,8 +43,8 @@ def apply_approval(spark: SparkSession, root: str) -> DataFrame:
 def apply_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Lead owner and task owner of every task whose lead exists."""
     cat = Catalog(spark, root)
-    acc = _accepted(cat)
-    leads = L.apply_to_leads(cat.leads, acc).select(F.col("id").alias("lead_id"), F.col("new_owner").alias("lead_owner"))
+    acc = _accepted(cat, reused=True)
+    leads = L.lead_owners(cat.leads, acc)
     owners = L.task_owners(cat.follow_up_tasks, cat.leads, acc)
     return owners.join(leads, "lead_id").select("task_id", "lead_id", "lead_owner", "task_owner")
 
@@ -93,7 +96,7 @@ def approval_outbox(spark: SparkSession, root: str) -> DataFrame:
 def lead_command_apply(spark: SparkSession, root: str) -> DataFrame:
     """New lead snapshot after the whole command log."""
     cat = Catalog(spark, root)
-    out = L.apply_to_leads(cat.leads, _accepted(cat))
+    out = L.apply_to_leads(cat.leads, _accepted(cat, reused=True))
     return out.select("id", F.col("new_status").alias("status"), F.col("new_notes").alias("notes"),
                       F.col("new_owner").alias("owner"), F.col("new_outreach_status").alias("outreach_status"),
                       F.col("new_workflow_state").alias("workflow_state"),
