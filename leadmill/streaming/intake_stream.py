@@ -4,6 +4,9 @@ Duplicate detection covers stored leads and every lead created by an earlier bat
 with no time bound. New lead ids are ``base + seq`` with ``base`` fixed when the stream
 first starts (kept in the state folder), so ids do not depend on how the stream is
 cut into batches. A seq already processed by an earlier batch is skipped.
+
+Batches must arrive in seq order (the file source takes files by modification time),
+so that "earlier" in the stream means a smaller seq; within a batch the order is seq.
 """
 
 from __future__ import annotations

@@ -40,8 +40,12 @@ def split_folder(source: str, table: str, parts: int) -> tuple[str, list[str]]:
 
 
 def release(folder: str, table: str, files: list[str]) -> None:
+    """Make staged files visible to the stream, in order: the file source reads by modification time."""
     for f in files:
-        shutil.copyfile(f, os.path.join(folder, f"{table}.parquet", os.path.basename(f)))
+        target = os.path.join(folder, f"{table}.parquet", os.path.basename(f))
+        shutil.copyfile(f, target)
+        stamp = 1_700_000_000 + 10 * int(os.path.basename(f).split("-")[1].split(".")[0])
+        os.utime(target, (stamp, stamp))
 
 
 def same(a, b):
