@@ -33,9 +33,15 @@ def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
 class CsvImport:
     """Import of every uploaded CSV file of one folder, in (uploaded_at, upload_id) order."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, skip_uploads: DataFrame | None = None,
+                 extra_history: DataFrame | None = None):
         cat = Catalog(spark, root)
         uploads = cat.csv_uploads
+        if skip_uploads is not None:
+            uploads = uploads.join(skip_uploads.select("upload_id"), "upload_id", "left_anti")
+        history = cat.leads.select("id", "category", "city", "context", "budget")
+        if extra_history is not None:
+            history = history.unionByName(extra_history.select("id", "category", "city", "context", "budget"))
         parsed = parse_uploads(uploads)
         self.checks = header_check(parsed)
         meta = uploads.select("upload_id", "file_name", "actor", "uploaded_at")
@@ -56,9 +62,9 @@ class CsvImport:
             *[_first_filled(k).alias(f"in_{k}") for k in PASSTHROUGH_KEYS])
         rec = rec.withColumn("error", F.when(validation_error(F.lit(True)).isNotNull(), F.concat(
             F.lit("Line "), F.col("line_no"), F.lit(": "), validation_error(F.lit(True)))))
-        self.id_base = intake.max_stored_id(cat.leads)
+        self.id_base = intake.max_stored_id(history)
         order = F.struct("received_at", "upload_id", "line_no")
-        self.outcomes = cut_lineage(intake.resolve_reject_outcomes(rec, cat.leads, order, self.id_base, "upload_id",
+        self.outcomes = cut_lineage(intake.resolve_reject_outcomes(rec, history, order, self.id_base, "upload_id",
                                                                    ["received_at"], "line_no"))
         created = self.outcomes.where(F.col("outcome") == "created")
         self.lead_rows = intake.build_lead_rows(_score(created, active_profiles(cat.client_profiles), "lead_id"))
