@@ -45,3 +45,48 @@ def test_command_rerun_skips_applied(spark, root):
     again = run_command_apply(spark, root, store)
     assert same(again.select(*cols), expected)
     assert spark.read.parquet(f"{store}/audit").where("batch = 1").count() == 0
+
+
+def test_profile_user_review_loads_are_idempotent(spark, root):
+    from leadmill.plans.store import run_client_profile_load, run_review_response_load, run_user_account_load
+
+    store = tempfile.mkdtemp(prefix="leadmill-store-")
+    at = "2026-07-01 00:00:00"
+    for run in (run_client_profile_load, run_user_account_load, run_review_response_load):
+        first = run(spark, root, store, at).count()
+        assert first > 0
+        assert run(spark, root, store, at).count() == 0
+    assert spark.read.parquet(f"{store}/client_audit").count() == spark.read.parquet(f"{store}/clients").count()
+    emails = spark.read.parquet(f"{store}/users").select("email")
+    assert emails.count() == emails.distinct().count()
+
+
+def test_exports_round_trip(spark, root):
+    import csv
+    import glob
+
+    from leadmill.plans.exports import lead_csv_export
+    from leadmill.plans.store import run_exports
+
+    out = tempfile.mkdtemp(prefix="leadmill-export-")
+    run_exports(spark, root, out, "tester", "2026-07-01 00:00:00")
+    files = glob.glob(f"{out}/leads_csv/*.csv")
+    assert len(files) == 1
+    with open(files[0], newline="", encoding="utf-8") as f:
+        rows = list(csv.DictReader(f))
+    want = lead_csv_export(spark, root).orderBy("position").collect()
+    assert len(rows) == len(want)
+    for r, w in zip(rows, want):
+        for c in ("id", "context", "notes", "match_reasons", "outreach_draft", "client_name", "owner"):
+            assert r[c] == str(w[c]), (c, r[c], w[c])
+    assert spark.read.parquet(f"{out}/export_audit").count() == 2
+
+
+def test_empty_export_keeps_header(spark, root):
+    import glob
+    from leadmill.plans.exports import task_csv_export, write_export
+
+    out = tempfile.mkdtemp(prefix="leadmill-export-")
+    write_export(task_csv_export(spark, root).where("id < 0"), f"{out}/tasks")
+    files = glob.glob(f"{out}/tasks/*.csv")
+    assert files and open(files[0]).read().startswith("id,due_date,task,owner,status,context,client_name")
