@@ -42,7 +42,7 @@ class CsvImport:
         history = cat.leads.select("id", "category", "city", "context", "budget")
         if extra_history is not None:
             history = history.unionByName(extra_history.select("id", "category", "city", "context", "budget"))
-        parsed = parse_uploads(uploads)
+        parsed = cut_lineage(parse_uploads(uploads), "parsed-uploads")
         self.checks = header_check(parsed)
         meta = uploads.select("upload_id", "file_name", "actor", "uploaded_at")
         passing = self.checks.where("passes").select("upload_id")
@@ -129,7 +129,7 @@ class FeedDiscovery:
 
     def __init__(self, spark: SparkSession, root: str):
         cat = Catalog(spark, root)
-        parsed = parse_feeds(cat.feed_documents)
+        parsed = cut_lineage(parse_feeds(cat.feed_documents), "parsed-feeds")
         self.parsed = parsed
         items = item_fields(parsed.where("parsed AND item_no > 0"))
         context = strip_ws("context")
