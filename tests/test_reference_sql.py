@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from leadmill.plans import dashboard as D, exports as E, lifecycle_jobs as LJ, profile_jobs as P
-from leadmill.plans import reference_sql as Q
+from leadmill.plans import insights as I, reference_sql as Q
 from leadmill.sources.tables import TABLES
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     (LJ.command_rejects, Q.COMMAND_REJECTS_SQL), (LJ.close_tasks, Q.CLOSE_TASKS_SQL),
     (LJ.reschedule_tasks, Q.RESCHEDULE_TASKS_SQL), (LJ.lifecycle_audit, Q.LIFECYCLE_AUDIT_SQL),
     (E.task_csv_export, Q.TASK_CSV_EXPORT_SQL),
+    (I.lead_aging, I.LEAD_AGING_SQL), (I.client_review_summary, I.CLIENT_REVIEW_SUMMARY_SQL),
+    (I.command_outcome_summary, I.COMMAND_OUTCOME_SUMMARY_SQL),
 ]
 
 
