@@ -24,9 +24,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Catalog:
-    """Lazy accessor for the tables of one folder: ``Catalog(spark, root).leads``."""
+    """Lazy accessor for the tables of one folder: ``Catalog(spark, root).leads``.
+
+    Opening a catalog applies the SQL settings the jobs rely on to the session
+    (see ``leadmill.session.apply_runtime_conf``), whoever built the session.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        from leadmill.session import apply_runtime_conf
+
+        apply_runtime_conf(spark)
         self.spark = spark
         self.root = root
 

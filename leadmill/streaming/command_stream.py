@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadmill.operators import lifecycle as L
-from leadmill.session import scratch_path
+from leadmill.session import apply_runtime_conf, scratch_path
 from leadmill.sources.tables import read_table
 from leadmill.streaming.common import path_exists, read_batches, run_available, stream_table, write_batch
 
@@ -26,6 +26,7 @@ SEQ_DDL = "seq bigint"
 
 class CommandStream:
     def __init__(self, spark: SparkSession, root: str, state: str | None = None):
+        apply_runtime_conf(spark)
         self.spark = spark
         self.root = root
         self.state = state or scratch_path(spark, "command-stream")

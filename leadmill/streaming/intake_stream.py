@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadmill.operators import dedup, intake
 from leadmill.operators.prepare import active_profiles, agent_names
 from leadmill.operators.scoring import score_leads
-from leadmill.session import scratch_path
+from leadmill.session import apply_runtime_conf, scratch_path
 from leadmill.sources.payloads import normalize_payloads, validation_error
 from leadmill.sources.tables import read_table
 from leadmill.streaming.common import path_exists, read_batches, run_available, stream_table, write_batch
@@ -47,6 +47,7 @@ class IntakeStream:
     """Micro-batch intake of pushed payloads with its side outputs under ``state``."""
 
     def __init__(self, spark: SparkSession, root: str, state: str | None = None):
+        apply_runtime_conf(spark)
         self.spark = spark
         self.root = root
         self.state = state or scratch_path(spark, "intake-stream")
@@ -133,6 +134,7 @@ class DedupStream:
     """Micro-batch duplicate rejection against stored leads and keys of earlier batches."""
 
     def __init__(self, spark: SparkSession, root: str, state: str | None = None):
+        apply_runtime_conf(spark)
         self.spark = spark
         self.root = root
         self.state = state or scratch_path(spark, "dedup-stream")
