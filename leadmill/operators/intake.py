@@ -39,7 +39,7 @@ def max_stored_id(leads: DataFrame) -> int:
     return int(value or 0)
 
 
-def _key_stats(valid: DataFrame, leads: DataFrame, order) -> DataFrame:
+def key_stats(valid: DataFrame, leads: DataFrame, order) -> DataFrame:
     """Per duplicate key: first valid order value of the run and the stored history (one shuffle)."""
     order = F.col(order) if isinstance(order, str) else order
     incoming = valid.select(*dedup.KEY, order.alias("_o"), F.lit(None).cast("bigint").alias("_id"))
@@ -61,7 +61,7 @@ def resolve_outcomes(incoming: DataFrame, leads: DataFrame, order: str, id_base:
     """
     lead_id = lead_id if lead_id is not None else (F.lit(id_base) + F.col(order))
     keyed = dedup.with_dup_key(incoming.where(F.col("error").isNull()))
-    stats = _key_stats(keyed, leads, order)
+    stats = key_stats(keyed, leads, order)
     is_form = F.col("channel") == "form"
     keyed = prior_max(keyed, list(dedup.KEY), order, F.when(is_form, F.col(order)), "_prior_form")
     keyed = keyed.join(stats, list(dedup.KEY), "left")
@@ -220,7 +220,7 @@ def resolve_reject_outcomes(incoming: DataFrame, leads: DataFrame, order: Column
     created from the key's first arrival.
     """
     keyed = dedup.with_dup_key(incoming.where(F.col("error").isNull())).withColumn("_ord", order)
-    stats = _key_stats(keyed, leads, "_ord")
+    stats = key_stats(keyed, leads, "_ord")
     keyed = keyed.join(stats, list(dedup.KEY), "left")
     is_created = F.col("dup_of_lead").isNull() & (F.col("first_order") == F.col("_ord"))
     created = dense_ids(keyed.where(is_created), group, group_order, within, id_base)

@@ -57,7 +57,3 @@ def score_leads(leads: DataFrame, active: DataFrame, key: str = "seq") -> DataFr
                   F.lit(".")))
               .drop("hit_category", "hit_city", "hit_budget", "hit_keywords", "hit_negative"))
     return scored
-
-
-SCORE_COLUMNS = ("urgency", "urgency_label", "detected_intent", "spam_probability", "matched_client_id",
-                 "client_fit", "match_score", "priority", "workflow_state", "match_reasons", "explanation")

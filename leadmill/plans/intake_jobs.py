@@ -110,7 +110,7 @@ def priority_worklist(spark: SparkSession, root: str) -> DataFrame:
     """The ten best valid, non-duplicate incoming leads, with their matched client."""
     cat = Catalog(spark, root)
     valid = dedup.with_dup_key(valid_payloads(cat).select("seq", "category", "city", "context", "budget"))
-    stats = intake._key_stats(valid, cat.leads, "seq")
+    stats = intake.key_stats(valid, cat.leads, "seq")
     fresh = (valid.join(stats, list(dedup.KEY), "left")
              .where(F.col("dup_of_lead").isNull() & (F.col("first_order") == F.col("seq")))
              .select("seq", "category", "city", "context", "budget"))
@@ -138,7 +138,7 @@ def dedup_reject(spark: SparkSession, root: str) -> DataFrame:
     """Reject-mode dedup of valid leads against history and earlier valid leads of the run."""
     cat = Catalog(spark, root)
     valid = dedup.with_dup_key(valid_payloads(cat).select("seq", "category", "city", "context", "budget"))
-    stats = intake._key_stats(valid, cat.leads, "seq")
+    stats = intake.key_stats(valid, cat.leads, "seq")
     out = valid.join(stats, list(dedup.KEY), "left").select(
         "seq", F.col("dup_of_lead").alias("duplicate_of_lead"),
         F.when(F.col("first_order") < F.col("seq"), F.col("first_order")).alias("duplicate_of_seq"))
@@ -151,7 +151,7 @@ def dedup_flag(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     valid = dedup.with_dup_key(valid_payloads(cat).select("seq", "channel", "category", "city", "context",
                                                           "budget"))
-    stats = intake._key_stats(valid, cat.leads, "seq")
+    stats = intake.key_stats(valid, cat.leads, "seq")
     seen = F.col("dup_of_lead").isNotNull() | (F.col("first_order") < F.col("seq"))
     return (valid.where(F.col("channel") == "form").join(stats, list(dedup.KEY), "left")
             .select("seq", F.when(seen, 92).otherwise(0).cast("int").alias("duplicate_probability")))

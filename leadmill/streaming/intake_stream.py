@@ -146,7 +146,7 @@ class DedupStream:
         payloads = batch.dropDuplicates(["seq"]).join(done, "seq", "left_anti")
         valid = dedup.with_dup_key(normalize_payloads(payloads).withColumn("error", validation_error())
                                    .where(F.col("error").isNull()))
-        stats = intake._key_stats(valid, self.stored, "seq")
+        stats = intake.key_stats(valid, self.stored, "seq")
         prior = (read_batches(spark, self.state, "keys", KEYS_DDL, before=batch_id)
                  .groupBy(*dedup.KEY).agg(F.min("first_seq").alias("_prior_seq")))
         rows = valid.join(stats, list(dedup.KEY), "left").join(prior, list(dedup.KEY), "left")
