@@ -35,6 +35,9 @@ except ImportError:
 
 # Largest profile slice scored in one pass; larger sets are sliced and combined exactly.
 PROFILES_PER_PASS = 20_000
+# Ceiling on the active profiles matched by broadcast: each slice is held once on the
+# driver and broadcast, so their number is counted before anything is collected.
+MAX_PROFILES = 2_000_000
 # Largest (leads x profiles) cell count scored at once inside a task.
 CELLS_PER_CHUNK = 4_000_000
 
@@ -212,10 +215,23 @@ def _pairs_fn(token: str, bc, key: str):
     return run
 
 
-def _profile_slices(profiles: DataFrame) -> list[list[tuple]]:
-    """Collect the active profiles (a bounded dimension) in id order, sliced per pass."""
-    rows = [tuple(r) for r in profiles.select(*PROFILE_FIELDS).orderBy("id").toLocalIterator()]
-    return [rows[i:i + PROFILES_PER_PASS] for i in range(0, len(rows), PROFILES_PER_PASS)] or [[]]
+def _profile_slices(profiles: DataFrame) -> Iterator[list[tuple]]:
+    """The active profiles (a bounded dimension, counted first) in id order, one slice per pass."""
+    selected = profiles.select(*PROFILE_FIELDS)
+    count = selected.count()
+    if count > MAX_PROFILES:
+        raise ValueError(f"{count} active profiles exceed the broadcast matching ceiling of {MAX_PROFILES}")
+    if count == 0:
+        yield []
+        return
+    current: list[tuple] = []
+    for row in selected.orderBy("id").toLocalIterator():
+        current.append(tuple(row))
+        if len(current) == PROFILES_PER_PASS:
+            yield current
+            current = []
+    if current:
+        yield current
 
 
 def best_client(leads: DataFrame, profiles: DataFrame, key: str = "seq") -> DataFrame:

@@ -92,3 +92,16 @@ def test_created_rows_are_consistent(spark, root):
     runs = J.intake_run_log(spark, root)
     dups = J.json_lead_intake(spark, root).where("outcome = 'duplicate'").count()
     assert runs.count() == 6 * leads.count() + dups
+
+
+def test_sliced_profile_passes_combine_exactly(spark, root, monkeypatch):
+    import leadmill.operators.matching as matching
+
+    monkeypatch.setattr(matching, "PROFILES_PER_PASS", 3)
+    clients = M.active_clients(root)
+    model = {r["seq"]: M.score(r["norm"], clients) for r in M.payload_rows(root) if r["error"] is None}
+    got = rows_by(J.score_leads(spark, root), "seq")
+    assert set(got) == set(model)
+    for seq, r in got.items():
+        for c in ("matched_client_id", "client_fit", "match_reasons", "priority"):
+            assert r[c] == model[seq][c], (seq, c)
