@@ -14,13 +14,13 @@ DEFAULT_BUCKET_WIDTH = 1 << 14
 
 
 def prior_max(df: DataFrame, keys: list[str], order: str, value: Column | str, out: str,
-              bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+              bucket_width: int | None = None) -> DataFrame:
     """Add ``out``: the max of ``value`` over earlier rows (smaller ``order``) of the same key.
 
     ``order`` is a unique long within a key. NULL values are ignored; NULL when no earlier row has one.
     """
     value = F.col(value) if isinstance(value, str) else value
-    b = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
+    b = F.floor(F.col(order) / F.lit(bucket_width or DEFAULT_BUCKET_WIDTH)).cast("long")
     rows = df.withColumn("_bucket", b).withColumn("_val", value)
     per_bucket = rows.groupBy(*keys, "_bucket").agg(F.max("_val").alias("_bmax"))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,13 +33,13 @@ def prior_max(df: DataFrame, keys: list[str], order: str, value: Column | str, o
 
 
 def ordered_concat(df: DataFrame, keys: list[str], order: str, text: str, out: str, sep: str = "\n",
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   bucket_width: int | None = None) -> DataFrame:
     """Per key, the ``text`` values joined by ``sep`` in ``order``; one row per key.
 
     Two levels: bounded (key, bucket) groups are joined first, then the per-key list of
     bucket texts (one entry per bucket) is joined in bucket order.
     """
-    b = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
+    b = F.floor(F.col(order) / F.lit(bucket_width or DEFAULT_BUCKET_WIDTH)).cast("long")
     parts = (df.withColumn("_bucket", b)
              .groupBy(*keys, "_bucket")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, text))),
