@@ -71,11 +71,15 @@ class CsvImport:
         self.meta = meta
 
     def result(self) -> DataFrame:
-        created = self.lead_rows.select("upload_id", "line_no", "priority", "matched_client_id", "match_score")
-        return (self.outcomes.join(created, ["upload_id", "line_no"], "left")
-                .select("upload_id", F.col("line_no").cast("int"), "outcome", "error", "lead_id",
-                        *[F.when(F.col("outcome") != "error", F.col(c)).alias(c) for c in ("category", "city", "budget")],
-                        "priority", "matched_client_id", "match_score"))
+        cols = ("upload_id", "line_no", "outcome", "error", "lead_id", "category", "city", "budget", "priority",
+                "matched_client_id", "match_score")
+        created = self.lead_rows.select(*cols)
+        others = self.outcomes.where(F.col("outcome") != "created").select(
+            "upload_id", "line_no", "outcome", "error", "lead_id",
+            *[F.when(F.col("outcome") != "error", F.col(c)).alias(c) for c in ("category", "city", "budget")],
+            F.lit(None).cast("string").alias("priority"), F.lit(None).cast("bigint").alias("matched_client_id"),
+            F.lit(None).cast("int").alias("match_score"))
+        return created.unionByName(others).withColumn("line_no", F.col("line_no").cast("int"))
 
     def batches(self) -> DataFrame:
         """One import batch record per upload, header failures and empty files included."""
@@ -150,11 +154,13 @@ class FeedDiscovery:
         self.lead_rows = intake.build_lead_rows(_score(created, active_profiles(cat.client_profiles), "lead_id"))
 
     def result(self) -> DataFrame:
-        created = self.lead_rows.select("fetch_id", "item_no", "priority", "matched_client_id")
-        rows = (self.outcomes.join(created, ["fetch_id", "item_no"], "left")
-                .select("fetch_id", F.col("item_no").cast("int"), "outcome", "error", "lead_id",
-                        *[F.when(F.col("outcome") != "error", F.col(c)).alias(c) for c in ("category", "city", "budget")],
-                        "priority", "matched_client_id"))
+        created = self.lead_rows.select("fetch_id", "item_no", "outcome", "error", "lead_id", "category", "city",
+                                        "budget", "priority", "matched_client_id")
+        others = self.outcomes.where(F.col("outcome") != "created").select(
+            "fetch_id", "item_no", "outcome", "error", "lead_id",
+            *[F.when(F.col("outcome") != "error", F.col(c)).alias(c) for c in ("category", "city", "budget")],
+            F.lit(None).cast("string").alias("priority"), F.lit(None).cast("bigint").alias("matched_client_id"))
+        rows = created.unionByName(others).withColumn("item_no", F.col("item_no").cast("int"))
         malformed = self.parsed.where(~F.col("parsed")).select(
             "fetch_id", F.lit(0).alias("item_no"), F.lit("error").alias("outcome"), F.lit(MALFORMED_FEED).alias("error"),
             F.lit(None).cast("bigint").alias("lead_id"), F.lit(None).cast("string").alias("category"),

@@ -182,15 +182,17 @@ class JsonIntake:
         self.tasks = intake.task_rows(self.lead_rows)
 
     def result(self) -> DataFrame:
-        created = self.lead_rows.select("seq", "priority", "matched_client_id", "match_score", "status")
-        return (self.outcomes.join(created, "seq", "left")
-                .select("seq", "outcome", "error", "lead_id",
-                        F.when(F.col("outcome") != "error", F.col("category")).alias("category"),
-                        F.when(F.col("outcome") != "error", F.col("city")).alias("city"),
-                        F.when(F.col("outcome") != "error", F.col("budget")).alias("budget"),
-                        "priority", "matched_client_id", "match_score",
-                        F.when(F.col("outcome") == "created", F.col("duplicate_probability"))
-                        .alias("duplicate_probability"), "status"))
+        """One outcome row per payload: created rows come from the lead rows, the rest as resolved."""
+        created = self.lead_rows.select("seq", "outcome", "error", "lead_id", "category", "city", "budget",
+                                        "priority", "matched_client_id", "match_score", "duplicate_probability",
+                                        "status")
+        others = self.outcomes.where(F.col("outcome") != "created").select(
+            "seq", "outcome", "error", "lead_id",
+            *[F.when(F.col("outcome") != "error", F.col(c)).alias(c) for c in ("category", "city", "budget")],
+            F.lit(None).cast("string").alias("priority"), F.lit(None).cast("bigint").alias("matched_client_id"),
+            F.lit(None).cast("int").alias("match_score"), F.lit(None).cast("int").alias("duplicate_probability"),
+            F.lit(None).cast("string").alias("status"))
+        return created.unionByName(others)
 
 
 def json_lead_intake(spark: SparkSession, root: str) -> DataFrame:

@@ -71,14 +71,16 @@ class IntakeStream:
         lead_rows = intake.build_lead_rows(score_leads(created, active_profiles(profiles), "seq"),
                                            agent_names(users)).persist()
         tasks = intake.task_rows(lead_rows)
-        result = (outcomes.join(lead_rows.select("seq", "priority", "matched_client_id", "match_score", "status"),
-                                "seq", "left")
-                  .select("seq", "channel", "outcome", "error", "lead_id",
-                          *[F.when(F.col("outcome") != "error", F.col(c)).alias(c) for c in ("category", "city",
-                                                                                              "budget")],
-                          "priority", "matched_client_id", "match_score",
-                          F.when(F.col("outcome") == "created", F.col("duplicate_probability"))
-                          .alias("duplicate_probability"), "status"))
+        created_rows = lead_rows.select("seq", "channel", "outcome", "error", "lead_id", "category", "city", "budget",
+                                        "priority", "matched_client_id", "match_score", "duplicate_probability",
+                                        "status")
+        others = outcomes.where(F.col("outcome") != "created").select(
+            "seq", "channel", "outcome", "error", "lead_id",
+            *[F.when(F.col("outcome") != "error", F.col(c)).alias(c) for c in ("category", "city", "budget")],
+            F.lit(None).cast("string").alias("priority"), F.lit(None).cast("bigint").alias("matched_client_id"),
+            F.lit(None).cast("int").alias("match_score"), F.lit(None).cast("int").alias("duplicate_probability"),
+            F.lit(None).cast("string").alias("status"))
+        result = created_rows.unionByName(others)
         write_batch(lead_rows.select(F.col("lead_id").alias("id"), "category", "city", "context", "budget"),
                     self.state, "created", batch_id)
         write_batch(lead_rows.select("seq", *intake.LEAD_COLUMNS), self.state, "leads", batch_id)
