@@ -15,11 +15,16 @@ REDELIVERED_KEY = {"intake_payloads": "seq", "lead_commands": "seq"}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table. Redelivered copies are collapsed to one row per key."""
+    """Read one stored table. Redelivered copies are collapsed to one row per key.
+
+    The collapse shuffles on the key into ``spark.sql.shuffle.partitions`` partitions,
+    kept as they are so the row-wise parsing that follows runs on all of them.
+    """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     key = REDELIVERED_KEY.get(name)
     if key:
-        df = df.dropDuplicates([key])
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(parts, key).dropDuplicates([key])
     return df
 
 
