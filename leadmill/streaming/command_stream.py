@@ -21,6 +21,7 @@ from leadmill.streaming.common import path_exists, read_batches, run_available,
 
 SNAPSHOT_COLUMNS = ("id", "status", "notes", "owner", "outreach_status", "workflow_state", "next_action",
                     "attachment_name", "attachment_path", "attachment_type", "updated_at")
+TASK_COLUMNS = ("id", "lead_id", "owner", "status", "due_date", "first_close_seq")
 SEQ_DDL = "seq bigint"
 
 
@@ -32,14 +33,43 @@ class CommandStream:
         self.state = state or scratch_path(spark, "command-stream")
         self.stored = read_table(spark, root, "leads")
 
-    def _snapshot_before(self, batch_id: int) -> DataFrame:
-        path = os.path.join(self.state, "snapshot")
+    def _latest(self, name: str, batch_id: int) -> DataFrame | None:
+        path = os.path.join(self.state, name)
         if path_exists(self.spark, path):
             earlier = self.spark.read.parquet(path).where(F.col("batch") < batch_id)
             last = earlier.agg(F.max("batch")).first()[0]
             if last is not None:
                 return earlier.where(F.col("batch") == last).drop("batch")
-        return self.stored.select(*SNAPSHOT_COLUMNS)
+        return None
+
+    def _snapshot_before(self, batch_id: int) -> DataFrame:
+        latest = self._latest("snapshot", batch_id)
+        return latest if latest is not None else self.stored.select(*SNAPSHOT_COLUMNS)
+
+    def _tasks_before(self, batch_id: int) -> DataFrame:
+        latest = self._latest("tasks", batch_id)
+        if latest is not None:
+            return latest
+        return (read_table(self.spark, self.root, "follow_up_tasks")
+                .select("id", "lead_id", "owner", "status", "due_date",
+                        F.lit(None).cast("bigint").alias("first_close_seq")))
+
+    def _next_tasks(self, tasks: DataFrame, acc: DataFrame) -> DataFrame:
+        """Task state after this batch: closes, due dates and owners before each task's first close.
+
+        A task closed by an earlier batch has status 'Closed', so later assignments leave it alone.
+        """
+        current = tasks.withColumnRenamed("first_close_seq", "_prev_close")
+        owners = L.task_owners(current.drop("_prev_close"), self.stored, acc).select(
+            F.col("task_id").alias("id"), F.col("task_owner").alias("_owner"))
+        closes = L.close_fold(acc).select(F.col("task_id").alias("id"), F.col("first_close_seq").alias("_batch_close"))
+        sched = L.schedule_fold(acc).withColumnRenamed("task_id", "id")
+        out = current.join(owners, "id", "left").join(closes, "id", "left").join(sched, "id", "left")
+        return out.select(
+            "id", "lead_id", F.coalesce("_owner", "owner").alias("owner"),
+            F.when(F.col("_batch_close").isNotNull(), F.lit("Closed")).otherwise(F.col("status")).alias("status"),
+            F.coalesce("f_due_date", "due_date").alias("due_date"),
+            F.coalesce("_prev_close", "_batch_close").alias("first_close_seq"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -50,6 +80,7 @@ class CommandStream:
         snapshot = L.apply_to_leads(self._snapshot_before(batch_id), acc).select(
             "id", *[F.col(f"new_{c}").alias(c) for c in SNAPSHOT_COLUMNS if c != "id"])
         tasks = read_table(spark, self.root, "follow_up_tasks")
+        write_batch(self._next_tasks(self._tasks_before(batch_id), acc), self.state, "tasks", batch_id)
         write_batch(checked.where(F.col("reason").isNotNull()).select("seq", "op", "target_id", "reason"),
                     self.state, "rejects", batch_id)
         write_batch(L.lifecycle_event_rows(acc, tasks), self.state, "events", batch_id)
@@ -65,6 +96,9 @@ class CommandStream:
     def snapshot(self) -> DataFrame:
         return self._snapshot_before(1 << 62)
 
+    def task_snapshot(self) -> DataFrame:
+        return self._tasks_before(1 << 62)
+
 
 def stream_command_apply(spark: SparkSession, root: str) -> DataFrame:
     """Run the command stream over everything available and return the final lead snapshot."""

@@ -95,3 +95,11 @@ def test_command_stream_restart_equals_batch(spark, root):
     got = job.snapshot().select("id", "status", "notes", "owner", "outreach_status", "workflow_state",
                                 "next_action", "attachment_name", "updated_at")
     assert same(got, LJ.lead_command_apply(spark, root))
+    tasks = {r["id"]: r for r in job.task_snapshot().collect()}
+    for r in LJ.close_tasks(spark, root).collect():
+        assert tasks[r["id"]]["status"] == r["status"]
+        assert tasks[r["id"]]["first_close_seq"] == r["first_close_seq"]
+    for r in LJ.reschedule_tasks(spark, root).collect():
+        assert tasks[r["id"]]["due_date"] == r["due_date"]
+    for r in LJ.apply_assignment(spark, root).collect():
+        assert tasks[r["task_id"]]["owner"] == r["task_owner"], r
