@@ -82,9 +82,9 @@ def infer_city(text) -> Column:
                       F.lit(R.DEFAULT_CITY))
 
 
-def infer_value(text) -> Column:
+def infer_value(text, pattern: str = R.AMOUNT_PATTERN) -> Column:
     """Largest money amount in the text (commas removed), else the default amount."""
-    found = F.regexp_extract_all(col(text), F.lit(R.AMOUNT_PATTERN), 1)
+    found = F.regexp_extract_all(col(text), F.lit(pattern), 1)
     amounts = F.transform(found, lambda s: F.regexp_replace(s, ",", "").cast("bigint"))
     return F.coalesce(F.array_max(amounts), F.lit(R.DEFAULT_AMOUNT).cast("bigint"))
 

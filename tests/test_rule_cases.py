@@ -81,6 +81,13 @@ def test_amounts(spark, text, value):
     assert one(spark, T.infer_value(F.lit(text))) == value
 
 
+@pytest.mark.parametrize("text,value", [("$12,500", 12500), ("$1,250,000", 1250000), ("$9,000", 9000),
+                                        ("call 416-555-0199", 555), ("no amount", 1000)])
+def test_grouped_amount_option(spark, text, value):
+    from leadmill.functions.rules import GROUPED_AMOUNT_PATTERN
+    assert one(spark, T.infer_value(F.lit(text), GROUPED_AMOUNT_PATTERN)) == value
+
+
 def test_review_sentiment(spark):
     assert one(spark, T.review_sentiment(F.lit(5), F.lit("nice badge"))) == "negative"
     assert one(spark, T.review_sentiment(F.lit(3), F.lit("fine"))) == "neutral"
