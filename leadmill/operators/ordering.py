@@ -3,7 +3,8 @@
 Rows are range-partitioned on the order (balanced by sampling, and the order is total,
 so no range is hot), sorted within each partition, numbered inside the partition,
 and shifted by the row count of all earlier partitions (a table of one row per
-partition). The range exchange is shared by both uses, so both see the same rows.
+partition). The range exchange is shared by both uses (exchange reuse, which the
+session settings keep on), so both see the same rows in the same partitions.
 """
 
 from __future__ import annotations

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 # adaptive execution (skewed join splitting, partition coalescing), variants that
 # keep the last of repeated JSON keys like a JSON object load does, and no constraint
 # propagation: the rule columns are long chains of aliases over the same inputs, on
-# which inferring constraints grows combinatorially while gaining no pushdown.
+# which inferring constraints grows combinatorially while gaining no pushdown; and
+# exchange reuse, which global positions rely on (see ``operators.ordering``).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.exchange.reuse": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -47,7 +49,7 @@ def build_session(master: str | None = None, app_name: str = "leadmill",
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the SQL settings that can change at runtime on an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys",
-                "spark.sql.constraintPropagation.enabled"):
+                "spark.sql.constraintPropagation.enabled", "spark.sql.exchange.reuse"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
