@@ -1,16 +1,19 @@
 """Global positions (1, 2, ...) for a total order without a single-task window.
 
 Rows are range-partitioned on the order (balanced by sampling, and the order is total,
-so no range is hot), sorted within each partition, numbered inside the partition,
-and shifted by the row count of all earlier partitions (a table of one row per
-partition). The range exchange is shared by both uses (exchange reuse, which the
-session settings keep on), so both see the same rows in the same partitions.
+so no range is hot), sorted within each partition and numbered inside the partition;
+partition id and number are written once with the rows (a lineage cut), and each row
+is shifted by the row count of all earlier partitions (a table of one row per
+partition). Writing first means the counts and the rows come from the same partitioning
+even if the sampling of the range exchange would differ on a recomputation.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from leadmill.session import cut_lineage
+
 _PARTITION_SHIFT = 1 << 33
 
 
@@ -19,9 +22,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name``: the 1-based place of each row in ``order`` (which must be a total order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id() - F.col("_pid").cast("long") * _PARTITION_SHIFT))
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_idx", F.monotonically_increasing_id() - F.col("_pid").cast("long") * _PARTITION_SHIFT),
+        "positioned")
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
