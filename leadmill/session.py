@@ -82,8 +82,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would), once per application.
 
-    The zip is written under the checkpoint root, a folder every node can read.
+    The zip is built in memory and written through Spark's Hadoop file system API under
+    the checkpoint root, a folder every node can read.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -91,13 +93,19 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "leadmill-package") + ".zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = scratch_path(spark, "leadmill-package") + ".zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
 
