@@ -21,6 +21,7 @@ from leadmill.functions import rules as R
 from leadmill.functions import text as T
 from leadmill.operators import dedup
 from leadmill.operators.keyed import prior_max
+from leadmill.operators.ordering import exclusive_prefix_sum
 
 LEAD_COLUMNS = (
     "id", "source", "category", "city", "context", "urgency", "budget", "client_fit", "priority",
@@ -199,12 +200,12 @@ def dense_ids(created: DataFrame, group: str, group_order: list[str], within: st
               out: str = "lead_id") -> DataFrame:
     """Number created rows base+1, base+2, ... in (group order, within) order.
 
-    Counts per group (one row per file or document) get running offsets; rows are
-    numbered inside their group, so no window spans the whole table.
+    Counts per group (one row per file or document) get running offsets from a parallel
+    prefix sum; rows are numbered inside their group, so no window spans the whole table.
     """
     counts = created.groupBy(group, *group_order).agg(F.count("*").alias("_n"))
-    earlier = Window.orderBy(*group_order, group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    offsets = exclusive_prefix_sum(counts, [F.col(c) for c in group_order] + [F.col(group)], "_n", "_off").select(
+        group, "_off")
     inside = Window.partitionBy(group).orderBy(within)
     return (created.join(offsets, group)
             .withColumn(out, (F.lit(id_base) + F.col("_off") + F.row_number().over(inside)).cast("bigint"))

@@ -45,3 +45,24 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
 def priority_rank(c: str = "priority") -> Column:
     """Exactly 'High' first, exactly 'Medium' second, anything else third."""
     return F.when(F.col(c) == "High", 0).when(F.col(c) == "Medium", 1).otherwise(2)
+
+
+def exclusive_prefix_sum(df: DataFrame, order: list[Column], value: str, out: str,
+                         partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows before this one in ``order`` (a total order).
+
+    Same layout as ``with_position``: range partitions written once, a running sum inside
+    each partition, shifted by the totals of earlier partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pfx_pid", F.spark_partition_id()), "prefixed")
+    totals = ranged.groupBy("_pfx_pid").agg(F.sum(value).alias("_pfx_total"))
+    offsets = totals.select("_pfx_pid", F.coalesce(F.sum("_pfx_total").over(
+        Window.orderBy("_pfx_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_pfx_offset"))
+    inside = Window.partitionBy("_pfx_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # offsets has one row per partition: a proven bound, so it is broadcast.
+    return (ranged.withColumn("_pfx_before", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+            .join(F.broadcast(offsets), "_pfx_pid")
+            .withColumn(out, (F.col("_pfx_offset") + F.col("_pfx_before")).cast("bigint"))
+            .drop("_pfx_pid", "_pfx_before", "_pfx_offset"))
