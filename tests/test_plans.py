@@ -41,3 +41,18 @@ def test_results_do_not_depend_on_partitioning(spark, root, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+@pytest.mark.parametrize("single_task_rows", [1_000_000, 0])
+def test_prefix_sum_paths_agree(spark, monkeypatch, single_task_rows):
+    import pyspark.sql.functions as F
+    from leadmill.operators import ordering
+
+    monkeypatch.setattr(ordering, "SINGLE_TASK_PREFIX_ROWS", single_task_rows)
+    rows = [(i, (i * 7) % 5) for i in range(200)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r["k"]: r["p"] for r in ordering.exclusive_prefix_sum(df, [F.col("k")], "v", "p", 7).collect()}
+    running = 0
+    for k, v in rows:
+        assert got[k] == running
+        running += v
