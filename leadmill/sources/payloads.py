@@ -30,19 +30,26 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_WHOLE_TYPES) | t.startswith("DECIMAL")
 
 
+def _vtype(key: str) -> Column:
+    return F.expr(f"schema_of_variant(try_variant_get(_v, '$.{key}', 'variant'))")
+
+
 def _extract(key: str) -> list[Column]:
-    path = f"'$.{key}'"
-    return [F.expr(f"schema_of_variant(try_variant_get(_v, {path}, 'variant'))").alias(f"_t_{key}"),
-            F.expr(f"try_variant_get(_v, {path}, 'string')").alias(f"_s_{key}")]
+    cols = [F.expr(f"try_variant_get(_v, '$.{key}', 'string')").alias(f"_s_{key}")]
+    if key == "budget":
+        cols.append(_vtype(key).alias("_t_budget"))
+    return cols
 
 
 def _truthy(key: str) -> Column:
-    """The value is present and not null, '', false or a numeric zero."""
-    t, s = F.col(f"_t_{key}"), F.col(f"_s_{key}")
-    return (F.when(t.isNull() | (t == "VOID"), False)
-            .when(t == "STRING", s != "")
-            .when(t == "BOOLEAN", s == "true")
-            .when(_is_number(t), s.try_cast("double") != 0)
+    """The value is present and not null, '', false or a numeric zero.
+
+    The JSON type is looked up only when the text could be falsy ('false' or a zero),
+    where it decides between the string and the boolean or number.
+    """
+    s = F.col(f"_s_{key}")
+    return (F.when(s.isNull() | (s == ""), False)
+            .when((s == "false") | (s.try_cast("double") == 0), _vtype(key) == "STRING")
             .otherwise(True))
 
 
