@@ -479,5 +479,5 @@ def daily_report(spark: SparkSession, root: str, title: str = "Lead operations")
 
 
 def write_daily_report(report: DataFrame, path: str) -> None:
-    """Write the report lines, in order, as one Markdown text file under ``path``."""
-    report.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
+    """Write the report lines, in order, as one Markdown text file under ``path`` (a new folder)."""
+    report.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(path)

@@ -52,9 +52,12 @@ def task_csv_export(spark: SparkSession, root: str, user_id: int | None = None)
 
 
 def write_export(ranked: DataFrame, path: str) -> None:
-    """Write one CSV file with a header (also when empty) in ``position`` order under ``path``."""
+    """Write one CSV file with a header (also when empty) in ``position`` order under ``path``.
+
+    ``path`` must not exist yet: an export never replaces earlier files.
+    """
     body = ranked.coalesce(1).sortWithinPartitions("position").drop("position")
-    body.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    body.write.options(**CSV_OPTIONS).csv(path)
 
 
 def export_audit_row(spark: SparkSession, kind: str, actor: str, at: str) -> DataFrame:

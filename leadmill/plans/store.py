@@ -16,7 +16,7 @@ from leadmill.operators import intake
 from leadmill.plans.import_jobs import CsvImport
 from leadmill.sources.tables import read_table
 from leadmill.streaming.command_stream import CommandStream
-from leadmill.streaming.common import path_exists, read_batches, write_batch
+from leadmill.streaming.common import committed_batches, read_batches, write_batch
 from leadmill.streaming.intake_stream import CREATED_DDL, OUTCOME_DDL, IntakeStream
 
 BATCH_DDL = ("upload_id bigint, actor string, source string, file_name string, total_rows bigint, "
@@ -25,17 +25,13 @@ BATCH_DDL = ("upload_id bigint, actor string, source string, file_name string, t
 
 
 def next_run_id(spark: SparkSession, store: str, table: str) -> int:
-    """One more than the highest run recorded for ``table`` (0 for a new store)."""
-    path = os.path.join(store, table)
-    if not path_exists(spark, path):
-        return 0
-    last = spark.read.parquet(path).agg(F.max("batch")).first()[0]
-    return 0 if last is None else int(last) + 1
+    """One more than the highest committed run recorded for ``table`` (0 for a new store)."""
+    runs = committed_batches(spark, store, table)
+    return max(runs) + 1 if runs else 0
 
 
 def _run_rows(spark: SparkSession, store: str, table: str, ddl: str, run_id: int) -> DataFrame:
-    return spark.read.parquet(os.path.join(store, table, f"batch={run_id}")) if path_exists(
-        spark, os.path.join(store, table, f"batch={run_id}")) else spark.createDataFrame([], ddl)
+    return read_batches(spark, store, table, ddl, only=run_id)
 
 
 def run_json_intake(spark: SparkSession, root: str, store: str, run_id: int | None = None) -> DataFrame:
@@ -100,7 +96,7 @@ def run_client_profile_load(spark: SparkSession, root: str, store: str, at: str,
     known = read_batches(spark, store, "clients", loaded.schema, before=run_id).select("id")
     new = loaded.join(known, "id", "left_anti")
     write_batch(new, store, "clients", run_id)
-    written = spark.read.parquet(os.path.join(store, "clients", f"batch={run_id}"))
+    written = read_batches(spark, store, "clients", loaded.schema, only=run_id)
     write_batch(_audit(client_audit_rows(written), at), store, "client_audit", run_id)
     return written
 
@@ -115,7 +111,7 @@ def run_user_account_load(spark: SparkSession, root: str, store: str, at: str,
     known = read_batches(spark, store, "users", users.schema, before=run_id).select("email")
     new = users.join(known, "email", "left_anti")
     write_batch(new, store, "users", run_id)
-    written = spark.read.parquet(os.path.join(store, "users", f"batch={run_id}"))
+    written = read_batches(spark, store, "users", users.schema, only=run_id)
     write_batch(_audit(user_audit_rows(written), at), store, "user_audit", run_id)
     return written
 
@@ -130,7 +126,7 @@ def run_review_response_load(spark: SparkSession, root: str, store: str, at: str
     known = read_batches(spark, store, "reviews", drafted.schema, before=run_id).select("review_id")
     new = drafted.join(known, "review_id", "left_anti")
     write_batch(new, store, "reviews", run_id)
-    written = spark.read.parquet(os.path.join(store, "reviews", f"batch={run_id}"))
+    written = read_batches(spark, store, "reviews", drafted.schema, only=run_id)
     audit = written.select(F.lit("system").alias("actor"), F.lit("review.response_drafted").alias("action"),
                            F.lit("client").alias("entity_type"), F.col("client_id").alias("entity_id"),
                            F.lit("Review response draft generated").alias("detail"))
@@ -145,4 +141,4 @@ def run_exports(spark: SparkSession, root: str, out: str, actor: str, at: str) -
     write_export(lead_csv_export(spark, root), os.path.join(out, "leads_csv"))
     write_export(task_csv_export(spark, root), os.path.join(out, "tasks_csv"))
     audit = export_audit_row(spark, "leads", actor, at).unionByName(export_audit_row(spark, "tasks", actor, at))
-    audit.write.mode("append").parquet(os.path.join(out, "export_audit"))
+    audit.write.parquet(os.path.join(out, "export_audit"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadmill.operators import lifecycle as L
 from leadmill.session import apply_runtime_conf, scratch_path
 from leadmill.sources.tables import read_table
-from leadmill.streaming.common import path_exists, read_batches, run_available, stream_table, write_batch
+from leadmill.streaming.common import latest_batch, read_batches, run_available, stream_table, write_batch
 
 SNAPSHOT_COLUMNS = ("id", "status", "notes", "owner", "outreach_status", "workflow_state", "next_action",
                     "attachment_name", "attachment_path", "attachment_type", "updated_at")
@@ -34,13 +34,7 @@ class CommandStream:
         self.stored = read_table(spark, root, "leads")
 
     def _latest(self, name: str, batch_id: int) -> DataFrame | None:
-        path = os.path.join(self.state, name)
-        if path_exists(self.spark, path):
-            earlier = self.spark.read.parquet(path).where(F.col("batch") < batch_id)
-            last = earlier.agg(F.max("batch")).first()[0]
-            if last is not None:
-                return earlier.where(F.col("batch") == last).drop("batch")
-        return None
+        return latest_batch(self.spark, self.state, name, batch_id)
 
     def _snapshot_before(self, batch_id: int) -> DataFrame:
         latest = self._latest("snapshot", batch_id)

@@ -1,15 +1,17 @@
 """Shared pieces of the micro-batch jobs: the file stream source and idempotent batch outputs.
 
-Every batch writes its outputs to ``<state>/<name>/batch=<id>`` with overwrite, so a
-batch replayed after a restart replaces its own earlier attempt instead of adding to
-it; state of earlier batches is read with ``batch < id``, so a replay sees exactly what
-the first attempt saw. Progress (source offsets, committed batches) is Spark's own
-streaming checkpoint under the same folder.
+Every batch writes its outputs to ``<state>/<name>/batch=<id>/attempt=<uuid>``; nothing
+is overwritten or removed. Readers take one committed attempt (one with a success
+marker) per batch, so a batch replayed after a restart is counted once: its attempts
+hold the same rows, because state of earlier batches is read with ``batch < id`` and a
+replay sees exactly what the first attempt saw. Progress (source offsets, committed
+batches) is Spark's own streaming checkpoint under the same folder.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -39,20 +41,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, state: str, name: str, batch_id: int) -> None:
-    """Write (or replace) one batch's rows of an output."""
-    df.write.mode("overwrite").parquet(os.path.join(state, name, f"batch={batch_id}"))
+    """Write one attempt of one batch's rows of an output (earlier attempts stay as they are)."""
+    df.write.parquet(os.path.join(state, name, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_batches(spark: SparkSession, state: str, name: str) -> dict[int, str]:
+    """Batch id -> path of its first committed attempt."""
+    root = os.path.join(state, name)
+    if not path_exists(spark, root):
+        return {}
+    hroot, fs = _fs(spark, root)
+    out = {}
+    for st in fs.listStatus(hroot):
+        batch = st.getPath().getName()
+        if not (st.isDirectory() and batch.startswith("batch=")):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())
+                          if a.isDirectory() and a.getPath().getName().startswith("attempt="))
+        for attempt in attempts:
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt + "/_SUCCESS")):
+                out[int(batch.split("=", 1)[1])] = attempt
+                break
+    return out
 
 
 def read_batches(spark: SparkSession, state: str, name: str, schema: StructType | str,
-                 before: int | None = None) -> DataFrame:
-    """All batches of an output (only those before ``before`` when given); empty if none yet."""
-    path = os.path.join(state, name)
-    if not path_exists(spark, path):
+                 before: int | None = None, only: int | None = None) -> DataFrame:
+    """One committed attempt per batch of an output (only batches before ``before``, or only ``only``)."""
+    batches = committed_batches(spark, state, name)
+    paths = [p for b, p in sorted(batches.items())
+             if (before is None or b < before) and (only is None or b == only)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df.drop("batch")
+    return spark.read.parquet(*paths)
+
+
+def latest_batch(spark: SparkSession, state: str, name: str, before: int) -> DataFrame | None:
+    """The committed rows of the highest batch below ``before``, or None."""
+    earlier = [b for b in committed_batches(spark, state, name) if b < before]
+    if not earlier:
+        return None
+    return spark.read.parquet(committed_batches(spark, state, name)[max(earlier)])
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

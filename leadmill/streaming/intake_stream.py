@@ -39,7 +39,7 @@ def _id_base(spark: SparkSession, state: str, stored: DataFrame) -> int:
     if path_exists(spark, path):
         return int(spark.read.parquet(path).first()["id_base"])
     base = intake.max_stored_id(stored)
-    spark.createDataFrame([(base,)], "id_base bigint").write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(base,)], "id_base bigint").write.parquet(path)
     return base
 
 

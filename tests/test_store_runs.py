@@ -22,18 +22,18 @@ def test_json_intake_rerun_creates_nothing(spark, root):
     second = run_json_intake(spark, root, store)
     assert second.count() == 0
     assert read_batches(spark, store, "outcomes", OUTCOME_DDL).count() == total
-    assert spark.read.parquet(f"{store}/leads").count() == created
+    assert read_batches(spark, store, "leads", "seq bigint").count() == created
 
 
 def test_csv_reimport_creates_nothing(spark, root):
     store = tempfile.mkdtemp(prefix="leadmill-store-")
     first = run_csv_import(spark, root, store)
     assert first.count() > 0
-    created = spark.read.parquet(f"{store}/leads").count()
+    created = read_batches(spark, store, "leads", "id bigint").count()
     assert created == first.agg({"created_count": "sum"}).first()[0]
     second = run_csv_import(spark, root, store)
     assert second.count() == 0
-    assert spark.read.parquet(f"{store}/leads").count() == created
+    assert read_batches(spark, store, "leads", "seq bigint").count() == created
 
 
 def test_command_rerun_skips_applied(spark, root):
@@ -44,7 +44,7 @@ def test_command_rerun_skips_applied(spark, root):
     assert same(snap.select(*cols), expected)
     again = run_command_apply(spark, root, store)
     assert same(again.select(*cols), expected)
-    assert spark.read.parquet(f"{store}/audit").where("batch = 1").count() == 0
+    assert read_batches(spark, store, "audit", "seq bigint", only=1).count() == 0
 
 
 def test_profile_user_review_loads_are_idempotent(spark, root):
@@ -56,8 +56,9 @@ def test_profile_user_review_loads_are_idempotent(spark, root):
         first = run(spark, root, store, at).count()
         assert first > 0
         assert run(spark, root, store, at).count() == 0
-    assert spark.read.parquet(f"{store}/client_audit").count() == spark.read.parquet(f"{store}/clients").count()
-    emails = spark.read.parquet(f"{store}/users").select("email")
+    assert (read_batches(spark, store, "client_audit", "id bigint").count()
+            == read_batches(spark, store, "clients", "id bigint").count())
+    emails = read_batches(spark, store, "users", "email string").select("email")
     assert emails.count() == emails.distinct().count()
 
 
