@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leadmill.llm import bpe, exact_dedup, mixing, warc
+from leadmill.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeated_passages, toxicity, warc
+from leadmill.llm.labelled import held_out
 from leadmill.session import scratch_path, ship_package
 
 
@@ -36,6 +37,35 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.group_copies(_table(spark, folder, "documents"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of similar texts that each document belongs to, and which one of it stays."""
+    return near_dedup.near_classes(_table(spark, folder, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that are left when passages written earlier are removed."""
+    kept = repeated_passages.drop_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from those that are known to be good."""
+    docs = _table(spark, folder, "documents")
+    model = quality.fit(docs, _table(spark, folder, "labels").where("quality = 1"))
+    return _judged(quality.score(docs, model), 0.3)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled ones."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit(docs, _table(spark, folder, "labels"))
+    return _judged(toxicity.score(docs, model), toxicity.OFFENDING)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of the sources weighted 5, 2 and 1 in turn."""
     return mixing.allot(_table(spark, folder, "documents")).drop("source")
