@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leadmill.llm import bpe, exact_dedup, mixing, near_dedup, quality, repeated_passages, toxicity, warc
+from leadmill.llm import bpe, exact_dedup, mixing, near_dedup, neighbours, quality, repeated_passages, toxicity, warc
 from leadmill.llm.labelled import held_out
 from leadmill.session import scratch_path, ship_package
 
@@ -71,6 +71,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.allot(_table(spark, folder, "documents")).drop("source")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors, 20), vectors.where("vec_id % 20 = 0"), 20)
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, index the archives, and read every record back."""
     archives = scratch_path(spark, "archives")
