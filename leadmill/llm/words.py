@@ -20,6 +20,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C17
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_RUN_BASE = 0xD6E8FEB86659FD93
+_RUN_INVERSE = pow(_RUN_BASE, -1, 1 << 64)
 # One random 64-bit value per byte; white space adds nothing to a word's hash.
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUES[_SPACE] = 0
@@ -116,12 +118,14 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
         row = stop
 
 
+def spans(hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A hash of the values from ``low`` up to ``high`` for each pair of places."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers(_RUN_BASE, len(hashes)), out=sums[1:])
+    return mix((sums[high] - sums[low]) * powers(_RUN_INVERSE, len(hashes) + 1)[low])
+
+
 def runs_of(hashes: np.ndarray, k: int) -> np.ndarray:
     """A hash of every ``k`` consecutive values; entry ``i`` covers ``i`` to ``i + k - 1``."""
-    n = len(hashes) - k + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    base = 0xD6E8FEB86659FD93
-    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
-    np.cumsum(hashes * powers(base, len(hashes)), out=sums[1:])
-    return mix((sums[k:] - sums[:-k]) * powers(pow(base, -1, 1 << 64), n))
+    low = np.arange(max(0, len(hashes) - k + 1))
+    return spans(hashes, low, low + k)
