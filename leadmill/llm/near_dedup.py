@@ -24,6 +24,7 @@ from leadmill.llm import words
 from leadmill.llm.components import components
 from leadmill.llm.exact_dedup import normalised
 from leadmill.llm.lineage import stored
+from leadmill.session import cut_lineage
 
 PHRASE = 5
 SIMILARITY = 0.8
@@ -97,8 +98,8 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int
     return winners.reshape(n, slots)
 
 
-def _band_keys(texts: pa.Array) -> pa.Array:
-    """A list of ``BANDS`` keys for each text, null for texts without words."""
+def _band_keys(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """A list of ``BANDS`` keys for each text, null for texts without words, and the number of phrases."""
     _, row, phrase, weight = counted(*phrases(texts))
     signed = signatures(row, phrase, weight, len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS)
     keys = words.mix((signed * words.powers(0xD6E8FEB86659FD93, ROWS + 1)[1:]).sum(axis=2, dtype=np.uint64)
@@ -106,7 +107,7 @@ def _band_keys(texts: pa.Array) -> pa.Array:
     empty = np.ones(len(texts), dtype=bool)
     empty[row] = False
     return pa.FixedSizeListArray.from_arrays(pa.array(words.signed(keys.reshape(-1))), BANDS).take(
-        pa.array(np.arange(len(texts)), mask=empty)).cast(pa.list_(pa.int64()))
+        pa.array(np.arange(len(texts)), mask=empty)).cast(pa.list_(pa.int64())), pa.array(np.bincount(row, weight, len(texts)).astype(np.int64))
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch], sizes: int) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,7 @@ def _in_parts(batches: Iterator[pa.RecordBatch], sizes: int) -> Iterator[pa.Reco
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _in_parts(batches, 1):
-        yield pa.RecordBatch.from_arrays([part.column(1), _band_keys(part.column(0))], ["node", "bands"])
+        yield pa.RecordBatch.from_arrays([*part.columns[1:], *_band_keys(part.column(0))], ["doc_id", "version", "node", "bands", "phrases"])
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -165,27 +166,33 @@ def near_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     row of it if it is repeated. Null ids come last: a class of nothing else has a null
     ``class_id`` and keeps all its rows. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), text_node(F.col(text)).alias("node"))
-    members = stored(rows.select("doc_id", "node"))
-    firsts = members.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    sketches = rows.select("text", "node").mapInArrow(_sketch, "node binary, bands array<long>").where("bands is not null")
-    banded = sketches.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("bucket"))
-    banded = stored(banded)
+    kind = docs.schema[doc_id].dataType.simpleString()
+    rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(doc_id).alias("doc_id")).withColumn(
+        "version", F.xxhash64("text"))
+    sketches = cut_lineage(rows.withColumn("node", text_node(F.col("text"))).mapInArrow(
+        _sketch, f"doc_id {kind}, version long, node binary, bands array<long>, phrases long"), "sketches")
+    members = sketches.select("doc_id", "node")
+    different = sketches.groupBy("node").agg(F.first("bands").alias("bands"), F.first("phrases").alias("phrases"), F.min(F.struct("doc_id", "version")).alias("row"))
+    banded = stored(different.select("node", "phrases", "row", F.explode("bands").alias("bucket")))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     banded = stored(banded.join(shared, "bucket"))
-    ranks = banded.groupBy("node").agg(F.sum("n").alias("rank"))
-    waiting = stored(banded.join(ranks, "node").select("bucket", "node", "rank", F.col("node").alias("component")))
+    ranks = banded.groupBy("node").agg(F.sum("n").alias("rank"), F.first("row").alias("row"))
+    waiting = stored(banded.drop("row").join(ranks, "node").select("bucket", "node", "phrases", "rank", F.col("node").alias("component")))
 
-    wanted = waiting.select("node").distinct().join(firsts, "node")
-    texts = rows.join(wanted, "node").where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "text")
+    # Only texts that share a bucket are compared. Rows that repeat an id may hold other texts.
+    wanted = ranks.select("node", F.col("row.doc_id").alias("_id"), "row.version")
+    texts = rows.join(wanted, (F.col("doc_id").eqNullSafe(F.col("_id"))) & (rows["version"] == wanted["version"]))
+    texts = cut_lineage(texts.select("node", "text"), "compared-texts")
     links = classes = None
     hubs_per_bucket = 1
     while not waiting.isEmpty():
         # The members that share most buckets with others are compared with all that wait there.
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs_per_bucket))
-        hubs = waiting.groupBy("bucket", slot).agg(F.max(F.struct("rank", "node", "component")).alias("hub"))
-        hubs = stored(hubs.select("bucket", "hub.node", F.col("hub.component").alias("hub_component")))
+        hubs = waiting.groupBy("bucket", slot).agg(F.max(F.struct("rank", "node", "component", "phrases")).alias("hub"))
+        hubs = stored(hubs.select("bucket", "hub.node", F.col("hub.component").alias("hub_component"), F.col("hub.phrases").alias("hub_phrases")))
         pairs = waiting.join(hubs.withColumnRenamed("node", "hub"), "bucket").where("component != hub_component")
+        # Texts of too different lengths can't be similar.
+        pairs = pairs.where(F.least("phrases", "hub_phrases") >= SIMILARITY * F.greatest("phrases", "hub_phrases"))
         pairs = pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
         found = stored(_linked(pairs, texts))
         links = found if links is None else links.union(found)
@@ -195,7 +202,7 @@ def near_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         waiting = waiting.withColumn("component", F.coalesce("component", "node"))
         split = waiting.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         waiting = stored(waiting.join(split.select("bucket"), "bucket"))
-        hubs_per_bucket *= 8
+        hubs_per_bucket *= 32
 
     named = members if classes is None else members.join(classes, "node", "left")
     named = named.select("doc_id", F.col("node") if classes is None else F.coalesce("component", "node").alias("node"))
