@@ -117,6 +117,7 @@ def build_lead_rows(scored: DataFrame, agent_names: DataFrame | None = None) ->
           .withColumn("outreach_status", F.lit("Needs approval"))
           .withColumn("outreach_draft", T.outreach_draft("category", "city", tone))
           .withColumn("estimated_value", F.col("budget"))
+          .withColumn("reason_list", F.col("match_reasons"))
           .withColumn("match_reasons", F.array_join("match_reasons", "\n"))
           .withColumn("created_at", F.col("received_at"))
           .withColumn("updated_at", F.col("received_at"))
@@ -154,7 +155,7 @@ def intake_event_rows(tasks: DataFrame, key_cols: list[str]) -> DataFrame:
         F.when(F.col("matched_client_id").isNotNull(),
                ev("client_match", F.concat(F.lit("Recommended "), F.col("matched_client_name"), F.lit(" at "),
                                            F.col("match_score"), F.lit("% match. "),
-                                           F.regexp_replace("match_reasons", "\n", " ")), sys_actor)),
+                                           F.array_join("reason_list", " ")), sys_actor)),
         ev("outreach", F.lit("Contextual outreach draft generated and marked Ready for approval."), sys_actor),
         ev("task", F.concat(F.lit("Created follow-up task due "), F.col("due_date"), F.lit(".")), sys_actor),
     ))

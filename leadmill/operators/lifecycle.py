@@ -33,18 +33,32 @@ APPROVED_STATE = "Approved for outreach"
 APPROVED_ACTION = "Send through approved channel"
 
 
+def command_fault(lead_exists: F.Column) -> F.Column:
+    """The first check that a command fails, NULL if none; only lead commands need their lead."""
+    op = F.col("op")
+    return (F.when(~op.isin(*R.COMMAND_OPS), "Unsupported command")
+            .when(op.isin(*LEAD_OPS) & ~lead_exists, "Lead not found")
+            .when((op == "status") & ~F.coalesce(F.col("status").isin(*R.LEAD_STATUSES), F.lit(False)),
+                  "Unsupported lead status")
+            .when((op == "schedule") & (F.col("due_date").isNull() | (F.col("due_date") == "")),
+                  "Due date is required"))
+
+
 def validate_commands(commands: DataFrame, leads: DataFrame) -> DataFrame:
     """Every distinct command with ``reason`` (NULL when accepted), first failing check wins."""
-    lead_ids = leads.select(F.col("id").alias("_lead_id"), F.lit(True).alias("_lead_exists"))
+    lead_ids = leads.select(F.col("id").alias("_lead_id"))
     joined = commands.join(lead_ids, F.col("target_id") == F.col("_lead_id"), "left")
-    op = F.col("op")
-    reason = (F.when(~op.isin(*R.COMMAND_OPS), "Unsupported command")
-              .when(op.isin(*LEAD_OPS) & F.col("_lead_exists").isNull(), "Lead not found")
-              .when((op == "status") & ~F.coalesce(F.col("status").isin(*R.LEAD_STATUSES), F.lit(False)),
-                    "Unsupported lead status")
-              .when((op == "schedule") & (F.col("due_date").isNull() | (F.col("due_date") == "")),
-                    "Due date is required"))
-    return joined.withColumn("reason", reason).drop("_lead_id", "_lead_exists")
+    return joined.withColumn("reason", command_fault(F.col("_lead_id").isNotNull())).drop("_lead_id")
+
+
+def well_formed(commands: DataFrame) -> DataFrame:
+    """Commands that are accepted if their lead exists.
+
+    Enough for everything that is folded per target and then joined to the stored rows:
+    commands on missing leads find no row there, and the commands of a busy target are
+    summed up before any shuffle by target.
+    """
+    return commands.where(command_fault(F.lit(True)).isNull())
 
 
 def accepted(commands: DataFrame, leads: DataFrame) -> DataFrame:
@@ -148,6 +162,16 @@ def task_owners(tasks: DataFrame, leads: DataFrame, acc: DataFrame) -> DataFrame
                     .otherwise(F.coalesce("_prior.owner", "stored_owner")).alias("task_owner")))
 
 
+def apply_to_tasks(tasks: DataFrame, leads: DataFrame, acc: DataFrame) -> DataFrame:
+    """The tasks, all columns, after accepted commands: owners, closes and due dates."""
+    owners = task_owners(tasks, leads, acc).select("task_id", F.col("task_owner").alias("_owner"))
+    out = tasks
+    for fold in (owners, close_fold(acc), schedule_fold(acc)):
+        out = out.join(fold, F.col("id") == F.col("task_id"), "left").drop("task_id")
+    return out.withColumns({"owner": F.coalesce("_owner", "owner"), "due_date": F.coalesce("f_due_date", "due_date"),
+                            "status": F.when(F.col("close_commands") > 0, "Closed").otherwise(F.col("status"))}).select(*tasks.columns)
+
+
 def _p(c) -> F.Column:
     return null_as_empty(c)
 

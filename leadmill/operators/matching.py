@@ -18,11 +18,13 @@ an exact max per lead.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from leadmill.functions import rules as R
@@ -33,11 +35,8 @@ try:
 except ImportError:
     ahocorasick = None
 
-# Largest profile slice scored in one pass; larger sets are sliced and combined exactly.
-PROFILES_PER_PASS = 20_000
-# Ceiling on the active profiles matched by broadcast: each slice is held once on the
-# driver and broadcast, so their number is counted before anything is collected.
-MAX_PROFILES = 2_000_000
+# Profiles broadcast at a time; leads pass one slice after the other.
+PROFILES_PER_SLICE = 20_000
 # Largest (leads x profiles) cell count scored at once inside a task.
 CELLS_PER_CHUNK = 4_000_000
 
@@ -169,32 +168,27 @@ MATCH_DDL = ", ".join(f"{name} {ddl}" for (name, _), ddl in zip(
 
 
 def _best_fn(token: str, bc):
+    """Compare each lead's best client so far with the best one of this slice (a lower id wins ties)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ps = _profile_set(token, bc)
-        size = len(ps.ids)
         for batch in batches:
-            for part in _slices(batch, size):
-                n = part.num_rows
-                if size == 0:
-                    extra = [pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()),
-                             pa.array(np.full(n, R.UNMATCHED_FIT, np.int32)),
-                             pa.nulls(n, pa.int32())] + [pa.nulls(n, pa.bool_()) for _ in range(5)]
-                else:
-                    category, city, context, budget = _lead_arrays(part)
-                    evidence, fit, h_cat, h_city, h_bud, h_kw, h_neg = ps.score(category, city, context, budget)
-                    best = fit.argmax(axis=1)
-                    rows = np.arange(n)
-                    best_fit = fit[rows, best].astype(np.int32)
-                    matched = best_fit >= R.MIN_MATCH_FIT
-                    reason_cat = np.array([ps.reason_category(j, e) for j, e in zip(best, evidence)], dtype=bool)
-                    extra = [pa.array(ps.ids[best], mask=~matched),
-                             pa.array([ps.names[j] if m else None for j, m in zip(best, matched)], pa.string()),
-                             pa.array(np.where(matched, best_fit, R.UNMATCHED_FIT).astype(np.int32)),
-                             pa.array(best_fit), pa.array(reason_cat), pa.array(h_city[rows, best]),
-                             pa.array(h_bud[rows, best]), pa.array(h_kw[rows, best]),
-                             pa.array(h_neg[rows, best])]
-                names = part.schema.names + [name for name, _ in MATCH_FIELDS]
-                yield pa.RecordBatch.from_arrays(list(part.columns) + extra, names=names)
+            for part in _slices(batch, len(ps.ids)):
+                category, city, context, budget = _lead_arrays(part)
+                evidence, fit, _, h_city, h_bud, h_kw, h_neg = ps.score(category, city, context, budget)
+                best = fit.argmax(axis=1)
+                rows = np.arange(part.num_rows)
+                best_fit = fit[rows, best].astype(np.int32)
+                matched = best_fit >= R.MIN_MATCH_FIT
+                reason_cat = np.array([ps.reason_category(j, e) for j, e in zip(best, evidence)], dtype=bool)
+                new = (pa.array(ps.ids[best], mask=~matched),
+                       pa.array([ps.names[j] if m else None for j, m in zip(best, matched)], pa.string()),
+                       pa.array(np.where(matched, best_fit, R.UNMATCHED_FIT).astype(np.int32)),
+                       pa.array(best_fit), pa.array(reason_cat), pa.array(h_city[rows, best]),
+                       pa.array(h_bud[rows, best]), pa.array(h_kw[rows, best]), pa.array(h_neg[rows, best]))
+                better = pc.fill_null(pc.greater(new[3], part.column("best_fit")), True)
+                own = dict(zip(part.schema.names, part.columns))
+                own |= {name: pc.if_else(better, value, own[name]) for (name, _), value in zip(MATCH_FIELDS, new)}
+                yield pa.RecordBatch.from_arrays(list(own.values()), names=list(own))
     return run
 
 
@@ -216,22 +210,10 @@ def _pairs_fn(token: str, bc, key: str):
 
 
 def _profile_slices(profiles: DataFrame) -> Iterator[list[tuple]]:
-    """The active profiles (a bounded dimension, counted first) in id order, one slice per pass."""
-    selected = profiles.select(*PROFILE_FIELDS)
-    count = selected.count()
-    if count > MAX_PROFILES:
-        raise ValueError(f"{count} active profiles exceed the broadcast matching ceiling of {MAX_PROFILES}")
-    if count == 0:
-        yield []
-        return
-    current: list[tuple] = []
-    for row in selected.orderBy("id").toLocalIterator():
-        current.append(tuple(row))
-        if len(current) == PROFILES_PER_PASS:
-            yield current
-            current = []
-    if current:
-        yield current
+    """The active profiles in id order, in slices of bounded size."""
+    rows = map(tuple, profiles.select(*PROFILE_FIELDS).orderBy("id").toLocalIterator())
+    while part := list(itertools.islice(rows, PROFILES_PER_SLICE)):
+        yield part
 
 
 def best_client(leads: DataFrame, profiles: DataFrame, key: str = "seq") -> DataFrame:
@@ -244,27 +226,15 @@ def best_client(leads: DataFrame, profiles: DataFrame, key: str = "seq") -> Data
     """
     spark = leads.sparkSession
     ship_package(spark)
-    inp = leads.withColumn("budget", F.col("budget").cast("bigint"))
-    results = []
+    kinds = dict(zip((name for name, _ in MATCH_FIELDS), (part.split()[1] for part in MATCH_DDL.split(", "))))
+    out = leads.withColumns({"budget": F.col("budget").cast("bigint"), **{name: F.lit(None).cast(kind) for name, kind in kinds.items()},
+                             "client_fit": F.lit(R.UNMATCHED_FIT).cast("int")})
     for rows in _profile_slices(profiles):
-        bc = spark.sparkContext.broadcast(rows)
-        results.append(inp.mapInArrow(_best_fn(uuid.uuid4().hex, bc), _struct_ddl(inp, MATCH_DDL)))
-    if len(results) == 1:
-        return results[0].drop("best_fit")
-    # Exact combination of per-slice winners: highest fit, then lowest id.
-    both = results[0]
-    for r in results[1:]:
-        both = both.unionByName(r)
-    rank = F.struct(F.coalesce("best_fit", F.lit(-99)).alias("f"),
-                    (-F.coalesce("matched_client_id", F.lit(0))).alias("i"))
-    others = [c for c in both.columns if c != key]
-    return (both.groupBy(key).agg(F.max_by(F.struct(*others), rank).alias("_b"))
-            .select(key, "_b.*").drop("best_fit"))
+        out = out.mapInArrow(_best_fn(uuid.uuid4().hex, spark.sparkContext.broadcast(rows)), out.schema)
+    return out.drop("best_fit")
 
 
-def _struct_ddl(df: DataFrame, extra: str) -> str:
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return f"{fields}, {extra}" if fields else extra
+PAIR_DDL = "{key} bigint, client_id bigint, fit int"
 
 
 def client_fit_pairs(leads: DataFrame, profiles: DataFrame, key: str = "seq") -> DataFrame:
@@ -276,6 +246,6 @@ def client_fit_pairs(leads: DataFrame, profiles: DataFrame, key: str = "seq") ->
     out = None
     for rows in _profile_slices(profiles):
         bc = spark.sparkContext.broadcast(rows)
-        part = inp.mapInArrow(_pairs_fn(uuid.uuid4().hex, bc, key), f"{key} bigint, client_id bigint, fit int")
+        part = inp.mapInArrow(_pairs_fn(uuid.uuid4().hex, bc, key), PAIR_DDL.format(key=key))
         out = part if out is None else out.unionByName(part)
-    return out
+    return spark.createDataFrame([], PAIR_DDL.format(key=key)) if out is None else out

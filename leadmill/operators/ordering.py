@@ -47,21 +47,13 @@ def priority_rank(c: str = "priority") -> Column:
     return F.when(F.col(c) == "High", 0).when(F.col(c) == "Medium", 1).otherwise(2)
 
 
-# Row count up to which a prefix sum runs as one ordered window in a single task.
-SINGLE_TASK_PREFIX_ROWS = 1_000_000
-
-
 def exclusive_prefix_sum(df: DataFrame, order: list[Column], value: str, out: str,
                          partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows before this one in ``order`` (a total order).
 
-    Tables counted at up to ``SINGLE_TASK_PREFIX_ROWS`` rows use one ordered window; larger
-    ones use the layout of ``with_position``: range partitions written once, a running sum
-    inside each partition, shifted by the totals of earlier partitions.
+    Works like ``with_position``: range partitions written once, a running sum inside each
+    partition, shifted by the totals of earlier partitions.
     """
-    if df.count() <= SINGLE_TASK_PREFIX_ROWS:
-        earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(value).over(earlier), F.lit(0)).cast("bigint"))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pfx_pid", F.spark_partition_id()), "prefixed")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from typing import Iterator
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ HEADER_ERROR = "CSV must include source, category, city, context, budget columns
 
 def parse_csv_text(content: str) -> tuple[list[str], list[tuple[int, dict]]]:
     """(trimmed header, [(line_no, {name: cell})]); blank lines skipped, records counted from 2."""
+    csv.field_size_limit(sys.maxsize)  # a cell may be as long as its file
     text = content[1:] if content.startswith("\ufeff") else content
     reader = csv.reader(io.StringIO(text, newline=""))
     header: list[str] | None = None
@@ -46,22 +48,24 @@ def parse_csv_text(content: str) -> tuple[list[str], list[tuple[int, dict]]]:
     return header or [], records
 
 
+# Records handed on at once, so that a batch of many files doesn't pile up in memory.
+RECORDS_PER_BATCH = 5_000
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["upload_id", "line_no", "header", *RECORD_FIELDS]
+    schema = pa.schema([("upload_id", pa.int64()), ("line_no", pa.int32()), ("header", pa.list_(pa.string()))]
+                       + [(f, pa.string()) for f in RECORD_FIELDS])
+    rows: list[dict] = []
     for batch in batches:
-        out = {n: [] for n in names}
-        for upload_id, content in zip(batch.column("upload_id").to_pylist(), batch.column("content").to_pylist()):
-            header, records = parse_csv_text(content or "")
-            rows = [(1, None)] + records
-            for line_no, cells in rows:
-                out["upload_id"].append(upload_id)
-                out["line_no"].append(line_no)
-                out["header"].append(header if cells is None else None)
-                for f in RECORD_FIELDS:
-                    out[f].append(None if cells is None else (cells.get(f) if f in cells else None))
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-            [("upload_id", pa.int64()), ("line_no", pa.int32()), ("header", pa.list_(pa.string()))]
-            + [(f, pa.string()) for f in RECORD_FIELDS]))
+        for upload_id, content in zip(batch.column("upload_id"), batch.column("content")):
+            header, records = parse_csv_text(content.as_py() or "")
+            rows.append({"upload_id": upload_id.as_py(), "line_no": 1, "header": header})
+            for line_no, cells in records:
+                rows.append({f: cells.get(f) for f in RECORD_FIELDS} | {"upload_id": upload_id.as_py(), "line_no": line_no})
+                if len(rows) >= RECORDS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows = []
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

@@ -35,7 +35,10 @@ def _vtype(key: str) -> Column:
 
 
 def _extract(key: str) -> list[Column]:
-    cols = [F.expr(f"try_variant_get(_v, '$.{key}', 'string')").alias(f"_s_{key}")]
+    text = F.expr(f"try_variant_get(_v, '$.{key}', 'string')")
+    # Numbers keep their JSON text (1.50, 1e3), which a variant doesn't hold: the last one written for the key, if it is of equal value.
+    written = F.try_element_at(F.regexp_extract_all("body", F.lit(f'"{key}"\\s*:\\s*(-?[0-9][-+0-9.eE]*)'), 1), F.lit(-1))
+    cols = [F.when(text.try_cast("double").isNotNull() & (written.try_cast("double") == text.try_cast("double")), written).otherwise(text).alias(f"_s_{key}")]
     if key == "budget":
         cols.append(_vtype(key).alias("_t_budget"))
     return cols
@@ -90,7 +93,9 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     pass-through keys prefixed ``in_`` (NULL when falsy).
     """
     base = ["seq", "received_at", "channel", "actor"]
-    parsed = payloads.select(*base, F.expr("try_parse_json(body)").alias("_v"))
+    # As the element of an array, a body that goes on after its object isn't valid JSON or gives two.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    parsed = payloads.select(*base, F.when(single, F.expr("try_parse_json(body)")).alias("_v"), "body")
     typed = parsed.select(*base, "_v", *[c for k in KEYS for c in _extract(k)])
     flagged = typed.select(
         *base, "_v", *[F.col(f"_s_{k}") for k in KEYS], F.col("_t_budget"),

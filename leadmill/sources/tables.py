@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 TABLES = (
     "app_users", "client_profiles", "intake_payloads", "csv_uploads", "feed_documents",
@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def read_commands(spark: SparkSession, root: str, *ops: str) -> DataFrame:
+    """Distinct lifecycle commands of some kinds; copies are equal, so the kinds are chosen first."""
+    return spark.read.parquet(f"{root.rstrip('/')}/lead_commands.parquet").where(F.col("op").isin(*ops)).dropDuplicates(["seq"])
+
+
 class Catalog:
     """Lazy accessor for the tables of one folder: ``Catalog(spark, root).leads``.
 

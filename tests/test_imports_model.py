@@ -5,7 +5,7 @@ import pytest
 import model as M
 from leadmill.plans import import_jobs as IJ
 from leadmill.sources.csv_uploads import parse_csv_text
-from leadmill.sources.feeds import feed_items_of
+from leadmill.sources.feeds import read_items
 
 
 @pytest.fixture(scope="module", params=["root", "odd_root"])
@@ -44,13 +44,15 @@ def test_csv_text_parsing_edge_cases():
 def test_feed_parsing_edge_cases():
     # Made-up feed documents for the test.
     rss = "<rss><channel>" + "".join(f"<item><title>T{i}</title></item>" for i in range(12)) + "</channel></rss>"
-    items = feed_items_of(rss)
-    assert len(items) == 10 and items[0] == ("T0", "T0", "")
+    items = read_items(rss)
+    assert len(items) == 10 and items[0] == {"title": "T0", "description": "T0", "link": ""}
     atom = ('<feed xmlns="http://www.w3.org/2005/Atom"><entry><title>Guard</title>'
             '<summary>s</summary><link href="http://x"/></entry></feed>')
-    assert feed_items_of(atom) == [("Guard", "s", "")]
-    assert feed_items_of("<rss><channel><item>") is None
-    assert feed_items_of("<html><body>oops</body></html>") == []
+    assert read_items(atom) == [{"title": "Guard", "description": "s", "link": ""}]
+    blank = "<rss><channel><item><title>T</title><description> </description><summary>s</summary></item></channel></rss>"
+    assert read_items(blank)[0]["description"] == ""
+    assert read_items("<rss><channel><item>") is None
+    assert read_items("<html><body>oops</body></html>") == []
 
 
 def test_feed_items_inference(spark, root):
