@@ -248,23 +248,27 @@ def _tasks_context(cat: Catalog, tasks: DataFrame | None = None) -> DataFrame:
 
 
 def user_scope(spark: SparkSession, users: DataFrame, user_id: int | None) -> tuple[str | None, str | None]:
-    """(role, name) of one operator, normalized; (None, None) when unscoped or unknown."""
+    """(role, name) of one operator, normalized; (None, None) without a user, ('', '') for an unknown one."""
     if user_id is None:
         return None, None
     row = load_users(users).where(F.col("id") == user_id).select("role", "name").first()
-    return (row["role"], row["name"]) if row else (None, None)
+    return (row["role"], row["name"]) if row else ("", "")
+
+
+def _sees_all(role: str | None) -> bool:
+    return role is None or role in ("admin", "manager")
 
 
 def scope_leads(leads: DataFrame, role: str | None, name: str | None) -> DataFrame:
     if role == "agent":
         return leads.where(F.col("owner").isin(name, "Unassigned"))
-    return leads
+    return leads if _sees_all(role) else leads.where(F.lit(False))
 
 
 def scope_tasks(tasks: DataFrame, role: str | None, name: str | None) -> DataFrame:
     if role == "agent":
         return tasks.where(F.col("owner") == name)
-    return tasks
+    return tasks if _sees_all(role) else tasks.where(F.lit(False))
 
 
 def filter_leads_where(leads: DataFrame, client_id=None, city=None, category=None, priority=None,
@@ -345,7 +349,7 @@ def approval_queue(spark: SparkSession, root: str) -> DataFrame:
                .select("id", "priority", "created_at", "category", "city", "matched_client_id")
                .withColumn("_rank", priority_rank()))
     top = top_k(waiting, [F.col("_rank"), F.col("created_at").desc(), F.col("id").desc()], 10)
-    return (top.join(F.broadcast(names), F.col("matched_client_id") == F.col("client_id"), "left")
+    return (top.join(names, F.col("matched_client_id") == F.col("client_id"), "left")
             .select("position", "id", "priority", "created_at", "category", "city", "client_name"))
 
 

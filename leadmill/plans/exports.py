@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from leadmill.functions.text import strip_ws
 from leadmill.operators.ordering import with_position
 from leadmill.operators.prepare import client_names, load_users
 from leadmill.sources.tables import Catalog
@@ -60,6 +61,29 @@ def write_export(ranked: DataFrame, path: str) -> None:
     body.write.options(**CSV_OPTIONS).csv(path)
 
 
+def may_export(role: F.Column, kind: F.Column) -> F.Column:
+    """Admins and managers export everything, agents only tasks."""
+    return role.isin("admin", "manager") | ((role == "agent") & (kind == "tasks"))
+
+
+def export_verdicts(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``verdict`` to requests (actor, kind): 'no user', 'allowed' or 'denied'.
+
+    One of the loaded accounts with the actor's name that may export the kind is enough.
+    """
+    roles = load_users(users).where("outcome = 'loaded'").groupBy(F.col("name").alias("_name")).agg(F.collect_set("role").alias("_roles"))
+    joined = requests.join(roles, strip_ws("actor") == F.col("_name"), "left")
+    allowed = F.exists("_roles", lambda role: may_export(role, F.col("kind")))
+    return joined.withColumn("verdict", F.when(F.col("_roles").isNull(), "no user").when(allowed, "allowed").otherwise("denied")).drop("_name", "_roles")
+
+
+def check_export(spark: SparkSession, root: str, actor: str, kind: str) -> None:
+    """Refuse an export that the actor's accounts don't allow; jobs without an account may export."""
+    asked = spark.range(1).select(F.lit(actor).alias("actor"), F.lit(kind).alias("kind"))
+    if export_verdicts(asked, Catalog(spark, root).app_users).first()["verdict"] == "denied":
+        raise PermissionError(f"{actor} may not export {kind}")
+
+
 def export_audit_row(spark: SparkSession, kind: str, actor: str, at: str) -> DataFrame:
     """The export.generated audit row of one export (no entity id)."""
     return spark.range(1).select(

@@ -31,17 +31,15 @@ def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 class CsvImport:
-    """Import of every uploaded CSV file of one folder, in (uploaded_at, upload_id) order."""
+    """Import of every uploaded CSV file of one folder, in (uploaded_at, upload_id) order.
 
-    def __init__(self, spark: SparkSession, root: str, skip_uploads: DataFrame | None = None,
-                 extra_history: DataFrame | None = None):
+    ``uploads`` and ``leads`` take the place of the folder's own tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, uploads: DataFrame | None = None, leads: DataFrame | None = None):
         cat = Catalog(spark, root)
-        uploads = cat.csv_uploads
-        if skip_uploads is not None:
-            uploads = uploads.join(skip_uploads.select("upload_id"), "upload_id", "left_anti")
-        history = cat.leads.select("id", "category", "city", "context", "budget")
-        if extra_history is not None:
-            history = history.unionByName(extra_history.select("id", "category", "city", "context", "budget"))
+        uploads = cat.csv_uploads if uploads is None else uploads
+        history = (cat.leads if leads is None else leads).select("id", "category", "city", "context", "budget")
         parsed = cut_lineage(parse_uploads(uploads), "parsed-uploads")
         self.checks = header_check(parsed)
         meta = uploads.select("upload_id", "file_name", "actor", "uploaded_at")
@@ -129,11 +127,15 @@ def feed_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 class FeedDiscovery:
-    """Leads discovered in every fetched document, in (fetched_at, fetch_id, item_no) order."""
+    """Leads discovered in every fetched document, in (fetched_at, fetch_id, item_no) order.
+
+    ``documents`` and ``leads`` take the place of the folder's own tables.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, documents: DataFrame | None = None, leads: DataFrame | None = None):
         cat = Catalog(spark, root)
-        parsed = cut_lineage(parse_feeds(cat.feed_documents), "parsed-feeds")
+        leads = cat.leads if leads is None else leads
+        parsed = cut_lineage(parse_feeds(cat.feed_documents if documents is None else documents), "parsed-feeds")
         self.parsed = parsed
         items = item_fields(parsed.where("parsed AND item_no > 0"))
         context = strip_ws("context")
@@ -146,9 +148,9 @@ class FeedDiscovery:
             F.coalesce(F.when(F.col("description") != "", strip_ws("description")), context).alias("raw_source_text"),
             F.lit("").alias("contact_info"), *[F.lit(None).cast("string").alias(f"in_{k}") for k in PASSTHROUGH_KEYS])
         rec = rec.withColumn("error", validation_error(F.lit(True)))
-        self.id_base = intake.max_stored_id(cat.leads)
+        self.id_base = intake.max_stored_id(leads)
         order = F.struct("received_at", "fetch_id", "item_no")
-        self.outcomes = cut_lineage(intake.resolve_reject_outcomes(rec, cat.leads, order, self.id_base, "fetch_id",
+        self.outcomes = cut_lineage(intake.resolve_reject_outcomes(rec, leads, order, self.id_base, "fetch_id",
                                                                    ["received_at"], "item_no"))
         created = self.outcomes.where(F.col("outcome") == "created")
         self.lead_rows = intake.build_lead_rows(_score(created, active_profiles(cat.client_profiles), "lead_id"))
@@ -161,12 +163,15 @@ class FeedDiscovery:
             *[F.when(F.col("outcome") != "error", F.col(c)).alias(c) for c in ("category", "city", "budget")],
             F.lit(None).cast("string").alias("priority"), F.lit(None).cast("bigint").alias("matched_client_id"))
         rows = created.unionByName(others).withColumn("item_no", F.col("item_no").cast("int"))
-        malformed = self.parsed.where(~F.col("parsed")).select(
+        return rows.unionByName(self.malformed())
+
+    def malformed(self) -> DataFrame:
+        """One error row, item 0, for each document that isn't XML."""
+        return self.parsed.where(~F.col("parsed")).select(
             "fetch_id", F.lit(0).alias("item_no"), F.lit("error").alias("outcome"), F.lit(MALFORMED_FEED).alias("error"),
             F.lit(None).cast("bigint").alias("lead_id"), F.lit(None).cast("string").alias("category"),
             F.lit(None).cast("string").alias("city"), F.lit(None).cast("bigint").alias("budget"),
             F.lit(None).cast("string").alias("priority"), F.lit(None).cast("bigint").alias("matched_client_id"))
-        return rows.unionByName(malformed)
 
     def summary(self) -> DataFrame:
         docs = self.parsed.where("parsed").select("fetch_id", "feed_url").distinct()

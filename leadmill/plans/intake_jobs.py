@@ -17,14 +17,14 @@ from leadmill.session import cut_lineage
 from leadmill.sources.tables import Catalog
 
 
-def normalized_payloads(cat: Catalog) -> DataFrame:
+def normalized_payloads(cat: Catalog, payloads: DataFrame | None = None) -> DataFrame:
     """Distinct payloads with normalized fields and their first validation error.
 
     Stored once in the checkpoint folder: every intake step filters and joins on these
     columns, and without the cut the normalization would be re-evaluated inside each
     pushed-down filter.
     """
-    norm = normalize_payloads(cat.intake_payloads)
+    norm = normalize_payloads(cat.intake_payloads if payloads is None else payloads)
     return cut_lineage(norm.withColumn("error", validation_error()), "normalized-payloads")
 
 
@@ -168,14 +168,18 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 
 class JsonIntake:
-    """The whole JSON intake of one folder, built lazily: outcomes, lead rows, tasks, logs."""
+    """The whole JSON intake of one folder: outcomes, lead rows, tasks, logs.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``payloads`` and ``leads`` take the place of the folder's own tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, payloads: DataFrame | None = None, leads: DataFrame | None = None):
         cat = Catalog(spark, root)
         self.cat = cat
-        incoming = normalized_payloads(cat)
-        self.id_base = intake.max_stored_id(cat.leads)
-        self.outcomes = cut_lineage(intake.resolve_outcomes(incoming, cat.leads, "seq", self.id_base), "outcomes")
+        leads = cat.leads if leads is None else leads
+        incoming = normalized_payloads(cat, payloads)
+        self.id_base = intake.max_stored_id(leads)
+        self.outcomes = cut_lineage(intake.resolve_outcomes(incoming, leads, "seq", self.id_base), "outcomes")
         created = self.outcomes.where(F.col("outcome") == "created")
         scored = _score(created, active_profiles(cat.client_profiles), "seq")
         self.lead_rows = intake.build_lead_rows(scored, agent_names(cat.app_users))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadmill.operators import lifecycle as L
 from leadmill.session import cut_lineage
-from leadmill.sources.tables import Catalog
+from leadmill.sources.tables import Catalog, read_commands
 
 
 def _accepted(cat: Catalog, reused: bool = False) -> DataFrame:
@@ -15,6 +15,10 @@ def _accepted(cat: Catalog, reused: bool = False) -> DataFrame:
     return cut_lineage(acc, "accepted-commands") if reused else acc
 
 
+def _well_formed(cat: Catalog, *ops: str) -> DataFrame:
+    return L.well_formed(read_commands(cat.spark, cat.root, *ops))
+
+
 def command_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected distinct command with its reason."""
     cat = Catalog(spark, root)
@@ -25,7 +29,7 @@ def command_rejects(spark: SparkSession, root: str) -> DataFrame:
 def apply_status(spark: SparkSession, root: str) -> DataFrame:
     """Final status and accumulated notes of every lead after accepted status and approve commands."""
     cat = Catalog(spark, root)
-    out = L.apply_to_leads(cat.leads, _accepted(cat, reused=True))
+    out = L.apply_to_leads(cat.leads, _well_formed(cat, "status", "approve"))
     return out.select("id", F.col("new_status").alias("status"), F.col("new_notes").alias("notes"),
                       F.coalesce("status_changes", F.lit(0)).cast("bigint").alias("status_changes"))
 
@@ -33,7 +37,7 @@ def apply_status(spark: SparkSession, root: str) -> DataFrame:
 def apply_approval(spark: SparkSession, root: str) -> DataFrame:
     """Leads with an accepted approval: approved outreach, state and action, and their status."""
     cat = Catalog(spark, root)
-    out = L.apply_to_leads(cat.leads, _accepted(cat)).where(F.col("approvals") > 0)
+    out = L.apply_to_leads(cat.leads, _well_formed(cat, "status", "approve")).where(F.col("approvals") > 0)
     return out.select("id", F.col("new_outreach_status").alias("outreach_status"),
                       F.col("new_workflow_state").alias("workflow_state"),
                       F.col("new_next_action").alias("next_action"), F.col("new_status").alias("status"),
@@ -52,14 +56,15 @@ def apply_assignment(spark: SparkSession, root: str) -> DataFrame:
 def apply_attachments(spark: SparkSession, root: str) -> DataFrame:
     """lead_attachments rows of accepted attach commands, the latest per lead marked current."""
     cat = Catalog(spark, root)
-    return L.attachment_rows(_accepted(cat)).select(
+    rows = L.attachment_rows(_well_formed(cat, "attach"))
+    return rows.join(cat.leads.select(F.col("id").alias("lead_id")), "lead_id", "left_semi").select(
         "seq", "lead_id", "file_name", "content_type", "storage_path", "uploaded_by", "created_at", "is_current")
 
 
 def close_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Task status after accepted close commands; a closed task never reopens."""
     cat = Catalog(spark, root)
-    closes = L.close_fold(_accepted(cat))
+    closes = L.close_fold(_well_formed(cat, "close"))
     return (cat.follow_up_tasks.join(closes, F.col("id") == F.col("task_id"), "left")
             .select("id", F.when(F.col("first_close_seq").isNotNull(), F.lit("Closed")).otherwise(F.col("status"))
                     .alias("status"), "first_close_seq",
@@ -69,7 +74,7 @@ def close_tasks(spark: SparkSession, root: str) -> DataFrame:
 def reschedule_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Task due dates after accepted schedule commands, closed tasks included."""
     cat = Catalog(spark, root)
-    sched = L.schedule_fold(_accepted(cat))
+    sched = L.schedule_fold(_well_formed(cat, "schedule"))
     return (cat.follow_up_tasks.join(sched, F.col("id") == F.col("task_id"), "left")
             .select("id", F.coalesce("f_due_date", "due_date").alias("due_date"),
                     F.coalesce("reschedules", F.lit(0)).cast("bigint").alias("reschedules")))

@@ -1,9 +1,8 @@
-"""Runs that write their outputs: intake and command application into a lead store folder.
+"""Runs that load client profiles, accounts and reviews into a folder, and that write exports.
 
-A store holds one folder per output table with one ``batch=<run>`` partition per run.
-A run retried with the same id replaces its own partitions; a later run skips what
-earlier runs processed (payload seqs, upload ids, command seqs), so repeating a load
-adds nothing.
+A store holds one folder per output table with one ``batch=<run>`` partition per run. A
+later run skips what earlier runs stored, so repeating a load adds nothing. Leads have a
+store of their own, see ``lead_store``.
 """
 
 from __future__ import annotations
@@ -12,16 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leadmill.operators import intake
-from leadmill.plans.import_jobs import CsvImport
-from leadmill.sources.tables import read_table
-from leadmill.streaming.command_stream import CommandStream
 from leadmill.streaming.common import committed_batches, read_batches, write_batch
-from leadmill.streaming.intake_stream import CREATED_DDL, OUTCOME_DDL, IntakeStream
-
-BATCH_DDL = ("upload_id bigint, actor string, source string, file_name string, total_rows bigint, "
-             "created_count bigint, duplicate_count bigint, error_count bigint, status string, summary string, "
-             "created_at timestamp_ntz")
 
 
 def next_run_id(spark: SparkSession, store: str, table: str) -> int:
@@ -30,58 +20,6 @@ def next_run_id(spark: SparkSession, store: str, table: str) -> int:
     return max(runs) + 1 if runs else 0
 
 
-def _run_rows(spark: SparkSession, store: str, table: str, ddl: str, run_id: int) -> DataFrame:
-    return read_batches(spark, store, table, ddl, only=run_id)
-
-
-def run_json_intake(spark: SparkSession, root: str, store: str, run_id: int | None = None) -> DataFrame:
-    """Take in every payload not processed by an earlier run; write leads, tasks, timeline, audit, runs.
-
-    Returns this run's outcome rows.
-    """
-    run_id = next_run_id(spark, store, "outcomes") if run_id is None else run_id
-    job = IntakeStream(spark, root, store)
-    job.handle(read_table(spark, root, "intake_payloads"), run_id)
-    return _run_rows(spark, store, "outcomes", OUTCOME_DDL, run_id)
-
-
-def run_command_apply(spark: SparkSession, root: str, store: str, run_id: int | None = None) -> DataFrame:
-    """Apply every command not applied by an earlier run; write the snapshot, timeline, audit, rejects."""
-    run_id = next_run_id(spark, store, "seen") if run_id is None else run_id
-    job = CommandStream(spark, root, store)
-    job.handle(read_table(spark, root, "lead_commands"), run_id)
-    return job.snapshot()
-
-
-def run_csv_import(spark: SparkSession, root: str, store: str, run_id: int | None = None) -> DataFrame:
-    """Import every upload not recorded by an earlier run; write leads, tasks, timeline, audit, batches.
-
-    Returns this run's import batch records.
-    """
-    run_id = next_run_id(spark, store, "import_batches") if run_id is None else run_id
-    recorded = read_batches(spark, store, "import_batches", BATCH_DDL, before=run_id).select("upload_id")
-    created_before = read_batches(spark, store, "created", CREATED_DDL, before=run_id)
-    job = CsvImport(spark, root, skip_uploads=recorded, extra_history=created_before)
-    rows = job.lead_rows
-    tasks = intake.task_rows(rows)
-    keys = ["upload_id", "line_no"]
-    write_batch(rows.select(F.col("lead_id").alias("id"), "category", "city", "context", "budget"), store,
-                "created", run_id)
-    write_batch(rows.select(*keys, *intake.LEAD_COLUMNS), store, "leads", run_id)
-    write_batch(tasks.select(*keys, F.col("task_id").alias("id"), "lead_id", "client_id", "due_date", "task",
-                             F.col("task_owner").alias("owner"), F.col("task_status").alias("status"),
-                             F.col("task_created_at").alias("created_at")), store, "tasks", run_id)
-    write_batch(intake.intake_event_rows(tasks, keys), store, "events", run_id)
-    write_batch(intake.audit_rows(rows, keys), store, "audit", run_id)
-    write_batch(intake.run_log_rows(tasks, job.outcomes.where(F.col("outcome") == "duplicate"), keys), store,
-                "runs", run_id)
-    write_batch(job.batches().select(*BATCH_DDL_COLUMNS), store, "import_batches", run_id)
-    return _run_rows(spark, store, "import_batches", BATCH_DDL, run_id)
-
-
-BATCH_DDL_COLUMNS = [c.split()[0] for c in BATCH_DDL.split(", ")]
-
-
 def _audit(df: DataFrame, at) -> DataFrame:
     return df.withColumn("created_at", F.lit(at).cast("timestamp_ntz"))
 
@@ -136,8 +74,10 @@ def run_review_response_load(spark: SparkSession, root: str, store: str, at: str
 
 def run_exports(spark: SparkSession, root: str, out: str, actor: str, at: str) -> None:
     """Write the leads and tasks CSV files and their export.generated audit rows."""
-    from leadmill.plans.exports import export_audit_row, lead_csv_export, task_csv_export, write_export
+    from leadmill.plans.exports import check_export, export_audit_row, lead_csv_export, task_csv_export, write_export
 
+    for kind in ("leads", "tasks"):
+        check_export(spark, root, actor, kind)
     write_export(lead_csv_export(spark, root), os.path.join(out, "leads_csv"))
     write_export(task_csv_export(spark, root), os.path.join(out, "tasks_csv"))
     audit = export_audit_row(spark, "leads", actor, at).unionByName(export_audit_row(spark, "tasks", actor, at))

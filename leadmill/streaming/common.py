@@ -40,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    hpath, fs = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()] if fs.exists(hpath) else []
+
+
 def write_batch(df: DataFrame, state: str, name: str, batch_id: int) -> None:
     """Write one attempt of one batch's rows of an output (earlier attempts stay as they are)."""
     df.write.parquet(os.path.join(state, name, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))

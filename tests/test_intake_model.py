@@ -97,7 +97,7 @@ def test_created_rows_are_consistent(spark, root):
 def test_sliced_profile_passes_combine_exactly(spark, root, monkeypatch):
     import leadmill.operators.matching as matching
 
-    monkeypatch.setattr(matching, "PROFILES_PER_PASS", 3)
+    monkeypatch.setattr(matching, "PROFILES_PER_SLICE", 3)
     clients = M.active_clients(root)
     model = {r["seq"]: M.score(r["norm"], clients) for r in M.payload_rows(root) if r["error"] is None}
     got = rows_by(J.score_leads(spark, root), "seq")

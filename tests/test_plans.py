@@ -43,12 +43,10 @@ def test_results_do_not_depend_on_partitioning(spark, root, job):
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
 
 
-@pytest.mark.parametrize("single_task_rows", [1_000_000, 0])
-def test_prefix_sum_paths_agree(spark, monkeypatch, single_task_rows):
+def test_prefix_sum_runs_over_ranges(spark):
     import pyspark.sql.functions as F
     from leadmill.operators import ordering
 
-    monkeypatch.setattr(ordering, "SINGLE_TASK_PREFIX_ROWS", single_task_rows)
     rows = [(i, (i * 7) % 5) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, v long")
     got = {r["k"]: r["p"] for r in ordering.exclusive_prefix_sum(df, [F.col("k")], "v", "p", 7).collect()}
@@ -56,3 +54,16 @@ def test_prefix_sum_paths_agree(spark, monkeypatch, single_task_rows):
     for k, v in rows:
         assert got[k] == running
         running += v
+
+
+@pytest.mark.parametrize("job", [LJ.apply_approval, LJ.close_tasks, LJ.reschedule_tasks, LJ.apply_attachments], ids=lambda j: j.__name__)
+def test_commands_are_summed_up_before_they_meet_by_target(spark, root, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = plan_of(job(spark, root)).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Below each exchange by target that feeds an aggregate stands a partial aggregate.
+    folds = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(target_id" in line and "Aggregate(" in plan[i - 1]]
+    assert folds and all("functions=[partial_" in plan[i + 1] for i in folds)

@@ -1,50 +1,75 @@
-"""Runs that write their outputs: a repeated run adds nothing, a retried run replaces itself."""
+"""Runs that write their outputs: all sources share one store, and repeated or broken runs add nothing."""
 
 import tempfile
 
-from leadmill.plans import intake_jobs as J, lifecycle_jobs as LJ
-from leadmill.plans.store import run_command_apply, run_csv_import, run_json_intake
+import pytest
+
+from leadmill.plans import lifecycle_jobs as LJ
+from leadmill.plans.lead_store import LeadStore, route_high_priority, take_all
 from leadmill.streaming.common import read_batches
-from leadmill.streaming.intake_stream import OUTCOME_DDL
 
 
 def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_json_intake_rerun_creates_nothing(spark, root):
-    store = tempfile.mkdtemp(prefix="leadmill-store-")
-    first = run_json_intake(spark, root, store)
-    assert same(first.drop("channel"), J.json_lead_intake(spark, root))
-    total, created = first.count(), first.where("outcome = 'created'").count()
-    retried = run_json_intake(spark, root, store, run_id=0)
-    assert retried.count() == total
-    second = run_json_intake(spark, root, store)
-    assert second.count() == 0
-    assert read_batches(spark, store, "outcomes", OUTCOME_DDL).count() == total
-    assert read_batches(spark, store, "leads", "seq bigint").count() == created
-
-
-def test_csv_reimport_creates_nothing(spark, root):
-    store = tempfile.mkdtemp(prefix="leadmill-store-")
-    first = run_csv_import(spark, root, store)
-    assert first.count() > 0
-    created = read_batches(spark, store, "leads", "id bigint").count()
-    assert created == first.agg({"created_count": "sum"}).first()[0]
-    second = run_csv_import(spark, root, store)
-    assert second.count() == 0
-    assert read_batches(spark, store, "leads", "seq bigint").count() == created
+def take_all_counts(store):
+    return [take().count() for take in (store.take_payloads, store.take_uploads, store.take_feeds)]
 
 
-def test_command_rerun_skips_applied(spark, root):
-    store = tempfile.mkdtemp(prefix="leadmill-store-")
-    snap = run_command_apply(spark, root, store)
+def test_all_sources_share_one_store(spark, root):
+    store = LeadStore(spark, root, tempfile.mkdtemp(prefix="leadmill-store-"))
+    outcomes = take_all(store).cache()
+    created = outcomes.where("outcome = 'created'")
+    stored = store.cat.leads.count()
+    leads = store.leads().cache()
+    assert leads.count() == stored + created.count() == leads.select("id").distinct().count()
+    assert created.join(leads, created.lead_id == leads.id).count() == created.count()
+    assert {r.origin for r in created.select("origin").distinct().collect()} >= {"json", "csv"}
+    # Duplicates name a lead that exists, also one of another source.
+    assert outcomes.where("outcome = 'duplicate'").join(leads, outcomes.existing_lead_id == leads.id, "left_anti").count() == 0
+    assert take_all_counts(store) == [0, 0, 0]
+    assert store.leads().count() == leads.count()
+
+
+def test_commands_reach_created_leads(spark, root):
+    store = LeadStore(spark, root, tempfile.mkdtemp(prefix="leadmill-store-"))
+    store.apply_commands()
     expected = LJ.lead_command_apply(spark, root)
-    cols = expected.columns
-    assert same(snap.select(*cols), expected)
-    again = run_command_apply(spark, root, store)
-    assert same(again.select(*cols), expected)
-    assert read_batches(spark, store, "audit", "seq bigint", only=1).count() == 0
+    assert same(store.leads().select(*expected.columns), expected)
+    assert store.leads().columns == store.cat.leads.columns and store.tasks().columns == store.cat.follow_up_tasks.columns
+    assert same(store.tasks().select("id", "status"), LJ.close_tasks(spark, root).select("id", "status"))
+    assert same(store.read("attachments").select("seq", "is_current"), LJ.apply_attachments(spark, root).select("seq", "is_current"))
+    assert same(store.read("approval_notices"), LJ.approval_outbox(spark, root))
+    outcomes = store.take_payloads()
+    urgent = {r.lead_id for r in outcomes.where("outcome = 'created' and priority = 'High'").collect()}
+    route_high_priority(store, outcomes)
+    routed = store.leads().where("owner = 'Duty desk'").collect()
+    assert urgent and {r.id for r in routed} == urgent and {r.status for r in routed} == {"Contacted"}
+    tasks = store.tasks().cache()
+    assert tasks.count() == tasks.select("id").distinct().count()
+    # Stored tasks may name a lead that didn't exist until now.
+    assert {r.lead_id for r in tasks.where("owner = 'Duty desk'").collect()} == urgent
+    before = store.leads()
+    store.apply_commands()
+    assert same(store.leads(), before)
+
+
+def test_a_run_that_stops_half_way_adds_nothing(spark, root, monkeypatch):
+    store = LeadStore(spark, root, tempfile.mkdtemp(prefix="leadmill-store-"))
+    finish = store.finish
+
+    def stop(tables):
+        tables["leads"].write.parquet(f"{store.folder}/leads/stopped")
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(store, "finish", stop)
+    with pytest.raises(RuntimeError):
+        store.take_payloads()
+    assert store.leads().count() == store.cat.leads.count()
+    monkeypatch.setattr(store, "finish", finish)
+    created = store.take_payloads().where("outcome = 'created'").count()
+    assert store.leads().count() == store.cat.leads.count() + created
 
 
 def test_profile_user_review_loads_are_idempotent(spark, root):
