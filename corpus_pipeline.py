@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadmill.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
 from leadmill.llm.queries import tokenizer_file
@@ -33,7 +33,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of each source up to its share of all words, repeated where a source is too small."""
-    return mixing.mix(docs)
+    return mixing.mix(docs).withColumn("n_chars", F.char_length("text").cast("long"))  # some texts are cut
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

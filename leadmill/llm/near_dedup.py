@@ -8,8 +8,8 @@ two, four, ... units that halve when a point falls, so large weights cost little
 than small ones, and a document stops once no later point can matter.
 
 Bands of slots propose candidates. In each bucket all members are compared with the one
-that shares most buckets with others, and only those left over with further ones, so
-large groups don't grow into pairs. Every link is confirmed on the phrases themselves.
+that shares most buckets with others, and then only those outside its largest class with
+the rest, so large groups don't grow into pairs. All links are confirmed on the phrases.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ PHRASE = 5
 SIMILARITY = 0.8
 # Pairs at the similarity above miss all bands once in 3000 times.
 BANDS, ROWS = 20, 5
+# Texts on each side of a comparison of all with all.
+CELL_ROWS = 1000
 # Text compared at once by a task.
 COMPARED_BYTES = 4 << 20
 
@@ -156,6 +158,66 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(_confirm, "a binary, b binary").distinct()
 
 
+def _cross_links(askers: pa.Table, members: pa.Table) -> pa.RecordBatch:
+    """Links of askers to similar members of other classes, one for each class."""
+    _, row, phrase, count = counted(*phrases(members["text"].combine_chunks()))
+    total = np.bincount(row, count, len(members))
+    _, own_row, own_phrase, own_count = counted(*phrases(askers["text"].combine_chunks()))
+    order = np.lexsort((own_phrase, own_row))
+    own_phrase, own_count = own_phrase[order], own_count[order]
+    edges = np.searchsorted(own_row[order], np.arange(len(askers) + 1))
+    classes, names, asking = members["component"].to_pylist(), members["node"].to_pylist(), askers["node"].to_pylist()
+    a, b = [], []
+    for i, own_class in enumerate(askers["component"].to_pylist()):
+        low, high = edges[i], edges[i + 1]
+        at = np.minimum(np.searchsorted(own_phrase[low:high], phrase), high - low - 1) + low
+        same = own_phrase[at] == phrase
+        both = np.bincount(row[same], np.minimum(own_count[at[same]], count[same]), len(members))
+        near = np.flatnonzero(both >= SIMILARITY * (total + own_count[low:high].sum() - both))
+        for node in {classes[j]: names[j] for j in near if classes[j] != own_class}.values():
+            a.append(asking[i])
+            b.append(node)
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+
+
+def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the askers of each cell with its members; both are bounded by ``CELL_ROWS`` on average."""
+    cell, askers, members = None, [], []
+    for batch in batches:
+        keys = list(zip(*(batch[c].to_pylist() for c in ("bucket", "i", "j", "asks"))))
+        edges = [k for k in range(1, len(keys)) if keys[k] != keys[k - 1]]
+        for low, high in zip([0, *edges], [*edges, len(keys)]):
+            if low == high:
+                continue
+            if keys[low][:3] != cell:
+                if askers and members:
+                    yield _cross_links(pa.Table.from_batches(askers), pa.Table.from_batches(members))
+                cell, askers, members = keys[low][:3], [], []
+            (askers if keys[low][3] else members).append(batch.slice(low, high - low))
+    if askers and members:
+        yield _cross_links(pa.Table.from_batches(askers), pa.Table.from_batches(members))
+
+
+def _left_over(waiting: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between different classes within a bucket.
+
+    Each such pair has a member outside the bucket's largest class. These few ask all
+    members, in cells of a grid, so neither pairs nor whole buckets are ever put together.
+    """
+    classes = waiting.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    cells = lambda n: F.ceil(n / CELL_ROWS).cast("int")
+    mixed = classes.groupBy("bucket").agg(F.count("*").alias("classes"), F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("top")).where(
+        "classes > 1").select("bucket", F.col("top.component").alias("largest"), cells(F.col("all")).alias("js"), cells(F.col("all") - F.col("top.n")).alias("is"))
+    rows = stored(waiting.join(mixed, "bucket"))
+    part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = rows.where("component != largest").select("bucket", "node", "component", part("is").alias("i"), every("js").alias("j"), F.lit(True).alias("asks"))
+    asked = rows.select("bucket", "node", "component", every("is").alias("i"), part("js").alias("j"), F.lit(False).alias("asks"))
+    tasks = int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = asking.union(asked).join(texts, "node").repartition(tasks, "bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "asks")
+    return dealt.mapInArrow(_by_cell, "a binary, b binary").distinct()
+
+
 def near_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` (smallest id of its class), ``class_size``, ``kept``.
 
@@ -177,35 +239,27 @@ def near_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     banded = stored(banded.join(shared, "bucket"))
     ranks = banded.groupBy("node").agg(F.sum("n").alias("rank"), F.first("row").alias("row"))
-    waiting = stored(banded.drop("row").join(ranks, "node").select("bucket", "node", "phrases", "rank", F.col("node").alias("component")))
+    waiting = stored(banded.drop("row").join(ranks, "node").select("bucket", "node", "phrases", "rank"))
 
     # Only texts that share a bucket are compared. Rows that repeat an id may hold other texts.
     wanted = ranks.select("node", F.col("row.doc_id").alias("_id"), "row.version")
     texts = rows.join(wanted, (F.col("doc_id").eqNullSafe(F.col("_id"))) & (rows["version"] == wanted["version"]))
     texts = cut_lineage(texts.select("node", "text"), "compared-texts")
-    links = classes = None
-    hubs_per_bucket = 1
-    while not waiting.isEmpty():
-        # The members that share most buckets with others are compared with all that wait there.
-        slot = F.pmod(F.xxhash64("node"), F.lit(hubs_per_bucket))
-        hubs = waiting.groupBy("bucket", slot).agg(F.max(F.struct("rank", "node", "component", "phrases")).alias("hub"))
-        hubs = stored(hubs.select("bucket", "hub.node", F.col("hub.component").alias("hub_component"), F.col("hub.phrases").alias("hub_phrases")))
-        pairs = waiting.join(hubs.withColumnRenamed("node", "hub"), "bucket").where("component != hub_component")
+    # One member of each bucket, that which shares most with others, is compared with all of it.
+    hubs = waiting.groupBy("bucket").agg(F.max(F.struct("rank", "node", "phrases")).alias("hub")).select("bucket", "hub.node", "hub.phrases")
+    pairs = waiting.alias("w").join(hubs.alias("h"), "bucket").where("w.node != h.node").select(
+        F.least("w.node", "h.node").alias("a"), F.greatest("w.node", "h.node").alias("b"),
         # Texts of too different lengths can't be similar.
-        pairs = pairs.where(F.least("phrases", "hub_phrases") >= SIMILARITY * F.greatest("phrases", "hub_phrases"))
-        pairs = pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
-        found = stored(_linked(pairs, texts))
-        links = found if links is None else links.union(found)
-        classes = components(links)
-        # Buckets are done when those that still wait there are of one class.
-        waiting = waiting.drop("component").join(hubs, ["bucket", "node"], "left_anti").join(classes, "node", "left")
-        waiting = waiting.withColumn("component", F.coalesce("component", "node"))
-        split = waiting.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        waiting = stored(waiting.join(split.select("bucket"), "bucket"))
-        hubs_per_bucket *= 32
-
-    named = members if classes is None else members.join(classes, "node", "left")
-    named = named.select("doc_id", F.col("node") if classes is None else F.coalesce("component", "node").alias("node"))
+        (F.least("w.phrases", "h.phrases") >= SIMILARITY * F.greatest("w.phrases", "h.phrases")).alias("alike")).where("alike")
+    links = stored(_linked(pairs.select("a", "b").distinct(), texts))
+    classes = stored(components(links))
+    waiting = waiting.join(hubs.select("bucket", "node"), ["bucket", "node"], "left_anti").join(classes, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"))
+    more = stored(_left_over(waiting, texts))
+    if not more.isEmpty():
+        classes = components(links.union(more))
+
+    named = members.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node"))
     sizes = named.groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return named.join(sizes, "node").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
