@@ -1,5 +1,7 @@
 """Plan shape: no cartesian joins, rule columns stay in the JVM, results independent of partitioning."""
 
+import re
+
 import pytest
 
 from leadmill.plans import dashboard as D, import_jobs as IJ, intake_jobs as J, lifecycle_jobs as LJ
@@ -64,6 +66,6 @@ def test_commands_are_summed_up_before_they_meet_by_target(spark, root, job):
         plan = plan_of(job(spark, root)).splitlines()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    # Below each exchange by target that feeds an aggregate stands a partial aggregate.
-    folds = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(target_id" in line and "Aggregate(" in plan[i - 1]]
-    assert folds and all("functions=[partial_" in plan[i + 1] for i in folds)
+    steps = [line for line in plan if "Aggregate(" in line or "Exchange" in line]
+    folds = [i for i, line in enumerate(steps) if re.search(r"keys?=\[(target_id|lead_id)#", line) and "partial_" not in line]
+    assert folds and all("Exchange" in steps[i + 1] and "partial_" in steps[i + 2] for i in folds)
