@@ -252,12 +252,11 @@ def near_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         # Texts of too different lengths can't be similar.
         (F.least("w.phrases", "h.phrases") >= SIMILARITY * F.greatest("w.phrases", "h.phrases")).alias("alike")).where("alike")
     links = stored(_linked(pairs.select("a", "b").distinct(), texts))
-    classes = stored(components(links))
+    # Classes in parts only mean a few more comparisons here.
+    classes = stored(components(links, rounds=2))
     waiting = waiting.join(hubs.select("bucket", "node"), ["bucket", "node"], "left_anti").join(classes, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component"))
-    more = stored(_left_over(waiting, texts))
-    if not more.isEmpty():
-        classes = components(links.union(more))
+    classes = components(links.union(stored(_left_over(waiting, texts))))
 
     named = members.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node"))
     sizes = named.groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
