@@ -228,6 +228,11 @@ def near_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     row of it if it is repeated. Null ids come last: a class of nothing else has a null
     ``class_id`` and keeps all its rows. An empty table gives an empty result.
     """
+    return _classes_of_texts(docs, doc_id, text).drop("words")
+
+
+def _classes_of_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``near_classes`` with ``words``, the ``text_node`` of each row: an id alone may stand for several texts."""
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(doc_id).alias("doc_id")).withColumn(
         "version", F.xxhash64("text"))
@@ -258,12 +263,15 @@ def near_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         "bucket", "node", F.coalesce("component", "node").alias("component"))
     classes = components(links.union(stored(_left_over(waiting, texts))))
 
-    named = members.join(classes, "node", "left").select("doc_id", F.coalesce("component", "node").alias("node"))
+    named = members.join(classes, "node", "left").select("doc_id", F.col("node").alias("words"), F.coalesce("component", "node").alias("node"))
     sizes = named.groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return named.join(sizes, "node").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    return named.join(sizes, "node").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"), "words")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each class (all rows that repeat its id); all columns stay."""
-    gone = near_classes(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_gone")), "left_anti")
+    """``docs`` with the rows that ``near_classes`` keeps: one document of each class; all columns stay.
+
+    Rows are told apart by id and text, so other texts with the id of a copy, or without one, stay.
+    """
+    gone = _classes_of_texts(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("_gone"), F.col("words").alias("_words")).distinct()
+    return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_gone")) & (text_node(F.col(text)) == F.col("_words")), "left_anti")

@@ -83,6 +83,13 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert sorted(near_dedup.near_classes(docs).collect(), key=str) == sorted(
         [(2, 2, 3, True), (2, 2, 3, True), (None, 2, 3, False), (None, None, 1, True)], key=str)
     assert near_dedup.near_classes(docs.limit(0)).collect() == []
+    assert sorted(near_dedup.drop_near_copies(docs).collect(), key=str) == sorted([(2, text), (2, text), (None, "zzz")], key=str)
+
+
+def test_other_texts_under_the_id_of_a_copy_stay(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text), (5, f" {text}\n"), (5, "zzz"), (5, None), (None, text), (None, "yyy")], "doc_id long, text string")
+    assert sorted(near_dedup.drop_near_copies(docs).collect(), key=str) == sorted([(1, text), (5, "zzz"), (5, None), (None, "yyy")], key=str)
 
 
 def test_components_of_chains_and_stars(spark):
