@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadmill.llm.lineage import stored
+from leadmill.session import cut_lineage
 
 
 def word_count(text: Column) -> Column:
@@ -56,9 +57,14 @@ def allot(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: in
     Documents without words get 0, null sources are a source of their own, repeated rows
     count each, and an empty table gives an empty result. The same input gives the same mix.
     """
+    return _allot(docs, weights, max_repeats, doc_id, text, source, [])
+
+
+def _allot(docs: DataFrame, weights: Sequence[float], max_repeats: int, doc_id: str, text: str, source: str, also: list[str]) -> DataFrame:
+    """``allot`` with the columns ``also`` of ``docs``, which order documents of the same id."""
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), *also)
     # Null sources get a key too, so that they join like others.
     key = F.concat(F.when(F.col("source").isNull(), "null").otherwise("name "), F.coalesce("source", F.lit("")))
     place = F.xxhash64(F.col("doc_id"), F.lit("mix"))
@@ -74,13 +80,13 @@ def allot(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: in
                            "source_size", "target")
     starts = parts.select("_key", "_range", before.alias("_start")).join(wanted, "_key")
 
-    inside = Window.partitionBy("_key", "_range").orderBy("_place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_key", "_range").orderBy("_place", "doc_id", *also, "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(starts, ["_key", "_range"])
     budget = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     rest = budget - whole * F.col("source_size") - F.col("_start") - F.col("_inside")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return rows.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *also)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3, doc_id: str = "doc_id",
@@ -88,12 +94,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
     """The mixed documents: a row for each time that one is taken, with all its columns.
 
     A document taken in part keeps its first words, joined by one space. Documents of which
-    nothing is taken are left out, and so are documents without words. Ids must tell
-    documents apart; of rows with the same id, each is taken as the first is.
+    nothing is taken are left out, and so are documents without words. Every row counts by
+    itself, also if its id is null or repeated.
     """
-    taken = allot(docs, weights, max_repeats, doc_id, text, source).groupBy("doc_id").agg(
-        F.first("size").alias("_size"), F.max("taken").alias("_taken")).where("_taken > 0").withColumnRenamed("doc_id", "_id")
-    rows = docs.join(taken, docs[doc_id].eqNullSafe(F.col("_id")))
+    # Ids may be null or repeated, so rows get numbers, which are stored to stay the same.
+    rows = cut_lineage(docs.withColumn("_text", F.xxhash64(text)).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    taken = _allot(rows, weights, max_repeats, doc_id, text, source, ["_text", "_row"]).where("taken > 0").select(
+        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    rows = rows.join(taken, "_row")
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
     rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
     left = (F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")

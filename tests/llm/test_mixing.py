@@ -54,5 +54,23 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert dict(words) == {i: n for i, n in taken.items() if n}
 
 
+def test_rows_without_an_id_of_their_own_are_taken_each_by_itself(spark):
+    sizes = [("a", n) for n in (0, 3, 4, 4, 9, 30)] + [("b", n) for n in (0, 5, 5, 5, 25, 60)] + [("c", 50)]
+    # Made-up words tell the texts apart, but for one row that is there twice.
+    rows = [(i % 2 or None, s, " ".join([f"{s}{n}"] * n)) for i, (s, n) in enumerate(sizes)] + [(None, "b", "b60 " * 60)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    wanted, taken = defaultdict(int), defaultdict(int)
+    for r in mixing.allot(docs).collect():
+        wanted[r.source] += r.taken
+    mixed = mixing.mix(docs).collect()
+    for r in mixed:
+        taken[r.source] += len(r.text.split())
+    assert taken == wanted
+    # Only the last document of a source is cut.
+    assert sum((r.doc_id, r.source, r.text) not in rows for r in mixed) <= 3
+    assert sorted(map(str, mixing.mix(docs.repartition(5)).collect())) == sorted(map(str, mixed))
+
+
 def test_empty_table(spark):
-    assert mixing.allot(documents(spark, [("a", 1)]).limit(0)).collect() == []
+    nothing = documents(spark, [("a", 1)]).limit(0)
+    assert mixing.allot(nothing).collect() == [] and mixing.mix(nothing).collect() == []
