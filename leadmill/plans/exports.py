@@ -23,6 +23,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "lineSep": "\n",
 }
 
+# Rows of one CSV file of an export.
+PART_ROWS = 1_000_000
+
 
 def lead_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """All stored leads with client name, ordered by priority text then id."""
@@ -52,12 +55,15 @@ def task_csv_export(spark: SparkSession, root: str, user_id: int | None = None)
     return ranked.select("position", *TASK_EXPORT_COLUMNS)
 
 
-def write_export(ranked: DataFrame, path: str) -> None:
-    """Write one CSV file with a header (also when empty) in ``position`` order under ``path``.
+def write_export(ranked: DataFrame, path: str, part_rows: int = PART_ROWS) -> None:
+    """Write CSV files with a header (also when empty) under ``path``, in ``position`` order by name.
 
+    Each holds the next ``part_rows`` positions and is written by a task of its own.
     ``path`` must not exist yet: an export never replaces earlier files.
     """
-    body = ranked.coalesce(1).sortWithinPartitions("position").drop("position")
+    last = ranked.agg(F.max("position")).first()[0] or 1
+    part = F.floor((F.col("position") - 1) / part_rows).cast("int")
+    body = ranked.repartitionById((last - 1) // part_rows + 1, part).sortWithinPartitions("position").drop("position")
     body.write.options(**CSV_OPTIONS).csv(path)
 
 

@@ -108,6 +108,24 @@ def test_exports_round_trip(spark, root):
     assert spark.read.parquet(f"{out}/export_audit").count() == 2
 
 
+def test_large_exports_are_written_in_parts(spark, root):
+    import csv
+    import glob
+
+    from leadmill.plans.exports import task_csv_export, write_export
+
+    out = tempfile.mkdtemp(prefix="leadmill-export-")
+    tasks = task_csv_export(spark, root)
+    want = [str(r.id) for r in tasks.orderBy("position").collect()]
+    size = len(want) // 3 + 1
+    write_export(tasks, f"{out}/tasks", part_rows=size)
+    parts = []
+    for name in sorted(glob.glob(f"{out}/tasks/*.csv")):
+        with open(name, newline="", encoding="utf-8") as f:
+            parts.append([r["id"] for r in csv.DictReader(f)])
+    assert parts == [want[:size], want[size:2 * size], want[2 * size:]]
+
+
 def test_empty_export_keeps_header(spark, root):
     import glob
     from leadmill.plans.exports import task_csv_export, write_export
