@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leadmill.llm import bpe, exact_dedup, mixing, near_dedup, neighbours, quality, repeated_passages, toxicity, warc
+from leadmill.llm import (bpe, divergence, exact_dedup, lexical_search, mixing, near_dedup, neighbours, quality, repeated_passages, sharding,
+                          toxicity, warc)
 from leadmill.llm.labelled import held_out
 from leadmill.session import scratch_path, ship_package
 
@@ -88,3 +89,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(page("record_id").alias("page_id"), "payload_bytes",
                           F.coalesce(F.sha1("payload"), F.substring_index("digest", ":", -1)).alias("payload_digest"),
                           "record_type", page("refers_to").alias("refers_to"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return divergence.compare_sources(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents whose words match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard for each document: 16 of equal size, with equal texts together where they fit."""
+    return sharding.assign(_table(spark, folder, "documents"))
