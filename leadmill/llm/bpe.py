@@ -29,8 +29,10 @@ from tokenizers.pre_tokenizers import Split
 WORD_END = b" "
 # Never part of UTF-8 text, so it can mark the cuts.
 CUT = 0xFF
-# Distinct fragments remembered by a worker; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+# Memory for the fragments that a worker remembers; beyond it they are forgotten.
+REMEMBERED_BYTES = 32 << 20
+# What an entry takes besides the bytes of the fragment and its ids.
+ENTRY_BYTES = 180
 # Outside these blocks, Unicode versions differ in what is a letter or a number.
 UNSETTLED = regex.compile(r"[^\x00-\u052F\u2000-\u205F\u3000-\u9FFF\uAC00-\uD7A3]")
 
@@ -48,9 +50,15 @@ class Fragments(dict):
     def __init__(self, encode: Callable[[bytes], bytes]):
         super().__init__()
         self.encode = encode
+        self.held = 0
 
     def __missing__(self, fragment: bytes) -> bytes:
-        ids = self[fragment] = self.encode(fragment)
+        ids = self.encode(fragment)
+        self.held += ENTRY_BYTES + len(fragment) + len(ids)
+        if self.held > REMEMBERED_BYTES:
+            self.clear()
+            self.held = 0
+        self[fragment] = ids
         return ids
 
 
@@ -111,8 +119,6 @@ class Codec:
             return b""
         data = np.frombuffer((" ".join(words) + " ").encode(), dtype=np.uint8)
         places = np.flatnonzero(self.cuts_between[data[:-1].astype(np.int64) * 256 + data[1:]]) + 1
-        if len(self.fragments) > REMEMBERED:
-            self.fragments.clear()
         return b"".join(map(self.fragments.__getitem__, np.insert(data, places, CUT).tobytes().split(b"\xff")))
 
     def encode(self, text: str) -> bytes:
@@ -169,6 +175,7 @@ def _with_column(df: DataFrame, name: str, kind, convert, definition: str) -> Da
                 part = batch.slice(start, 500)
                 kept = [(c, a) for c, a in zip(part.schema.names, part.columns) if c != name]
                 yield pa.RecordBatch.from_arrays([a for _, a in kept] + [convert(own, part)], [c for c, _ in kept] + [name])
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

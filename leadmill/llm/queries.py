@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadmill.llm import (bpe, divergence, exact_dedup, lexical_search, mixing, near_dedup, neighbours, quality, repeated_passages, sharding,
                           toxicity, warc)
 from leadmill.llm.labelled import held_out
-from leadmill.session import scratch_path, ship_package
+from leadmill.session import cut_lineage, scratch_path, ship_package
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,11 +80,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, index the archives, and read every record back."""
-    archives = scratch_path(spark, "archives")
-    warc.write(_table(spark, folder, "pages"), archives)
-    listed = scratch_path(spark, "archive-index")
-    warc.index(spark, archives).write.parquet(listed)
-    records = warc.read(spark.read.parquet(listed))
+    archives = warc.write(_table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    records = warc.read(cut_lineage(warc.index(archives), "archive-index"))
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.select(page("record_id").alias("page_id"), "payload_bytes",
                           F.coalesce(F.sha1("payload"), F.substring_index("digest", ":", -1)).alias("payload_digest"),
