@@ -96,8 +96,8 @@ def latest_batch(spark: SparkSession, state: str, name: str, before: int) -> Dat
     return spark.read.parquet(committed_batches(spark, state, name)[max(earlier)])
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -27,8 +27,6 @@ OUTCOME_DDL = ("seq bigint, channel string, outcome string, error string, lead_i
                "city string, budget bigint, priority string, matched_client_id bigint, match_score int, "
                "duplicate_probability int, status string")
 CREATED_DDL = "id bigint, category string, city string, context string, budget bigint"
-KEYS_DDL = "_kcat string, _kcity string, _kctx string, _kbudget bigint, first_seq bigint"
-DEDUP_DDL = "seq bigint, rejected boolean, duplicate_of_lead bigint, duplicate_of_seq bigint"
 COUNTS_DDL = ("channel string, deliveries bigint, created bigint, duplicates bigint, errors bigint, "
               "created_value bigint, high_priority bigint")
 
@@ -130,45 +128,3 @@ def stream_intake_counts(spark: SparkSession, root: str) -> DataFrame:
     job = IntakeStream(spark, root)
     job.run()
     return job.counts()
-
-
-class DedupStream:
-    """Micro-batch duplicate rejection against stored leads and keys of earlier batches."""
-
-    def __init__(self, spark: SparkSession, root: str, state: str | None = None):
-        apply_runtime_conf(spark)
-        self.spark = spark
-        self.root = root
-        self.state = state or scratch_path(spark, "dedup-stream")
-        self.stored = read_table(spark, root, "leads")
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        done = read_batches(spark, self.state, "results", DEDUP_DDL, before=batch_id).select("seq")
-        payloads = batch.dropDuplicates(["seq"]).join(done, "seq", "left_anti")
-        valid = dedup.with_dup_key(normalize_payloads(payloads).withColumn("error", validation_error())
-                                   .where(F.col("error").isNull()))
-        stats = intake.key_stats(valid, self.stored, "seq")
-        prior = (read_batches(spark, self.state, "keys", KEYS_DDL, before=batch_id)
-                 .groupBy(*dedup.KEY).agg(F.min("first_seq").alias("_prior_seq")))
-        rows = valid.join(stats, list(dedup.KEY), "left").join(prior, list(dedup.KEY), "left")
-        dup_seq = F.coalesce("_prior_seq", F.when(F.col("first_order") < F.col("seq"), F.col("first_order")))
-        result = rows.select("seq", F.col("dup_of_lead").alias("duplicate_of_lead"), dup_seq.alias("duplicate_of_seq"))
-        result = result.select("seq", (F.col("duplicate_of_lead").isNotNull() | F.col("duplicate_of_seq").isNotNull())
-                               .alias("rejected"), "duplicate_of_lead", "duplicate_of_seq")
-        write_batch(valid.groupBy(*dedup.KEY).agg(F.min("seq").alias("first_seq")), self.state, "keys", batch_id)
-        write_batch(result, self.state, "results", batch_id)
-
-    def run(self, max_files_per_batch: int = 1) -> None:
-        source = stream_table(self.spark, self.root, "intake_payloads", max_files_per_batch)
-        run_available(source, self.handle, os.path.join(self.state, "checkpoint"))
-
-    def results(self) -> DataFrame:
-        return read_batches(self.spark, self.state, "results", DEDUP_DDL)
-
-
-def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Run the dedup stream over everything available and return its decisions."""
-    job = DedupStream(spark, root)
-    job.run()
-    return job.results()

@@ -11,7 +11,8 @@ import pytest
 from leadmill.plans import intake_jobs as J, lifecycle_jobs as LJ
 from leadmill.sources.tables import TABLES
 from leadmill.streaming.command_stream import CommandStream
-from leadmill.streaming.intake_stream import DedupStream, IntakeStream
+from leadmill.streaming.dedup_stream import DedupStream
+from leadmill.streaming.intake_stream import IntakeStream
 
 
 def split_folder(source: str, table: str, parts: int) -> tuple[str, list[str]]:
@@ -76,12 +77,15 @@ def test_intake_stream_restart_equals_batch(spark, root, payload_folder):
         assert r["deliveries"] == r["created"] + r["duplicates"] + r["errors"]
 
 
-def test_dedup_stream_equals_batch(spark, root):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_dedup_stream_equals_batch(spark, root, order):
     folder, files = split_folder(root, "intake_payloads", 3)
-    release(folder, "intake_payloads", files)
-    job = DedupStream(spark, folder, tempfile.mkdtemp(prefix="leadmill-state-"))
-    job.run()
-    assert same(job.results(), J.dedup_reject(spark, root))
+    state = tempfile.mkdtemp(prefix="leadmill-state-")
+    for i in order:  # each file is seen by a run of its own, the later ones restart from the checkpoint
+        release(folder, "intake_payloads", [files[i]])
+        DedupStream(spark, folder, state).run()
+    decided = DedupStream(spark, folder, state).results().collect()
+    assert sorted(map(str, decided)) == sorted(map(str, J.dedup_reject(spark, root).collect()))
 
 
 def test_command_stream_restart_equals_batch(spark, root):
