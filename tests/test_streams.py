@@ -53,19 +53,14 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.fixture(scope="module")
-def payload_folder(root):
-    return split_folder(root, "intake_payloads", 4)
-
-
-def test_intake_stream_restart_equals_batch(spark, root, payload_folder):
-    folder, files = payload_folder
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 1, 0, 2)])
+def test_intake_stream_restart_equals_batch(spark, root, order):
+    folder, files = split_folder(root, "intake_payloads", 4)
     state = tempfile.mkdtemp(prefix="leadmill-state-")
-    release(folder, "intake_payloads", files[:2])
-    IntakeStream(spark, folder, state).run()
-    release(folder, "intake_payloads", files[2:])
-    job = IntakeStream(spark, folder, state)
-    job.run()
+    for i in order:  # a run for each file, so that later files may hold earlier payloads
+        release(folder, "intake_payloads", [files[i]])
+        job = IntakeStream(spark, folder, state)
+        job.run()
     streamed = job.outcomes().drop("channel")
     assert same(streamed, J.json_lead_intake(spark, root))
     counts = {r["channel"]: r for r in job.counts().collect()}
@@ -74,7 +69,11 @@ def test_intake_stream_restart_equals_batch(spark, root, payload_folder):
         .select("seq", "channel"), "seq")
     for ch, r in counts.items():
         assert r["deliveries"] == batch.where(f"channel = '{ch}'").count()
+        assert r["created"] == batch.where(f"channel = '{ch}' and outcome = 'created'").count()
         assert r["deliveries"] == r["created"] + r["duplicates"] + r["errors"]
+    created = {r.lead_id for r in batch.where("outcome = 'created'").collect()}
+    assert {r.id for r in job.rows("leads").collect()} == created == {r.lead_id for r in job.rows("tasks").collect()}
+    assert job.rows("tasks").count() == len(created) == job.rows("audit").count()
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
