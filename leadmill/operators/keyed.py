@@ -14,10 +14,11 @@ DEFAULT_BUCKET_WIDTH = 1 << 14
 
 
 def prior_max(df: DataFrame, keys: list[str], order: str, value: Column | str, out: str,
-              bucket_width: int | None = None) -> DataFrame:
+              bucket_width: int | None = None, then: str | None = None) -> DataFrame:
     """Add ``out``: the max of ``value`` over earlier rows (smaller ``order``) of the same key.
 
-    ``order`` is a unique long within a key. NULL values are ignored; NULL when no earlier row has one.
+    ``order`` is a unique long within a key, or ``then`` orders rows that share one; in that case a later
+    row must have a larger ``value``. NULL values are ignored; NULL when no earlier row has one.
     """
     value = F.col(value) if isinstance(value, str) else value
     b = F.floor(F.col(order) / F.lit(bucket_width or DEFAULT_BUCKET_WIDTH)).cast("long")
@@ -25,13 +26,24 @@ def prior_max(df: DataFrame, keys: list[str], order: str, value: Column | str, o
     per_bucket = rows.groupBy(*keys, "_bucket").agg(F.max("_val").alias("_bmax"))
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, "_bucket", F.max("_bmax").over(earlier_buckets).alias("_carry"))
-    within = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order, *[then] if then else []).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_within", F.max("_val").over(within))
     return (rows.join(carry, [*keys, "_bucket"], "left")
             .withColumn(out, F.greatest("_carry", "_within"))
             .drop("_bucket", "_val", "_carry", "_within"))
 
 
+def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str, bucket_width: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the same key up to this one; rows with equal ``order`` count together."""
+    rows = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width or DEFAULT_BUCKET_WIDTH)).cast("long"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_sum")).select(
+        *keys, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("_within", F.sum(value).over(within)).join(carry, [*keys, "_bucket"])
+            .withColumn(out, (F.col("_carry") + F.col("_within")).cast("bigint")).drop("_bucket", "_within", "_carry"))
+
+
 def ordered_concat(df: DataFrame, keys: list[str], order: str, text: str, out: str, sep: str = "\n",
                    bucket_width: int | None = None) -> DataFrame:
     """Per key, the ``text`` values joined by ``sep`` in ``order``; one row per key.

@@ -3,6 +3,8 @@
 import os
 import shutil
 import tempfile
+from collections import defaultdict
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from leadmill.sources.tables import TABLES
 from leadmill.streaming.command_stream import CommandStream
 from leadmill.streaming.dedup_stream import DedupStream
 from leadmill.streaming.intake_stream import IntakeStream
+from leadmill.streaming.session_stream import SessionStream
 
 
 def split_folder(source: str, table: str, parts: int) -> tuple[str, list[str]]:
@@ -106,3 +109,22 @@ def test_command_stream_restart_equals_batch(spark, root):
         assert tasks[r["id"]]["due_date"] == r["due_date"]
     for r in LJ.apply_assignment(spark, root).collect():
         assert tasks[r["task_id"]]["owner"] == r["task_owner"], r
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_operator_sessions(spark, root, order):
+    folder, files = split_folder(root, "lead_commands", 3)
+    state = tempfile.mkdtemp(prefix="leadmill-state-")
+    for i in order:
+        release(folder, "lead_commands", [files[i]])
+        SessionStream(spark, folder, state).run()
+    times = defaultdict(list)
+    for r in spark.read.parquet(os.path.join(root, "lead_commands.parquet")).select("seq", "actor", "issued_at").distinct().collect():
+        times[r.actor].append(r.issued_at)
+    expected = set()
+    for actor, own in times.items():
+        own.sort()
+        opens = [0, *(i for i in range(1, len(own)) if own[i] - own[i - 1] > timedelta(minutes=60)), len(own)]
+        expected |= {(actor, own[a], own[b - 1], b - a) for a, b in zip(opens, opens[1:])}
+    found = SessionStream(spark, folder, state).sessions().collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
