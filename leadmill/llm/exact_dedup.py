@@ -1,9 +1,9 @@
 """Exact duplicates by sorting whole texts: equal texts become neighbours and are compared in full.
 
-Splitters sampled from the texts deal them out in ranges. A range orders its texts and
-compares each with the one before it. The document id is the last part of the order, so
-copies of one text are spread over as many ranges as their number fills, and the runs
-that such ranges end with are joined afterwards. Only DataFrame functions are used.
+Splitters sampled from the texts deal them out in ranges. A range sorts its texts by the
+same key and compares each with the one before it. The document id is the last part of the
+key, so copies of one text are spread over as many ranges as their number fills, and only
+the runs at the borders of ranges are joined afterwards. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -61,25 +61,26 @@ def group_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     texts = rows.select("doc_id", normalised(F.col("_raw")).alias("_text"))
     texts = texts.withColumn("text_sha256", F.sha2("_text", 256))
-    dealt = texts.withColumn("_range", _range_of(_place(F.col("_text"), F.col("text_sha256"), F.col("doc_id")), splitters))
-    dealt = dealt.repartitionById(len(splitters) + 1, F.col("_range"))
-    nulls_last = F.col("doc_id").asc_nulls_last()
-    neighbours = Window.partitionBy("_range").orderBy("_text", nulls_last)
+    texts = texts.withColumn("_place", _place(F.col("_text"), F.col("text_sha256"), F.col("doc_id")))
+    dealt = texts.withColumn("_range", _range_of(F.col("_place"), splitters)).repartitionById(len(splitters) + 1, F.col("_range"))
+    neighbours = Window.partitionBy("_range").orderBy("_place")
     compared = (dealt.withColumn("_before", F.lag("_text").over(neighbours))
-                .withColumn("_opens", (~F.col("_text").eqNullSafe(F.col("_before"))).cast("long"))
-                .withColumn("_run", F.sum("_opens").over(neighbours.rowsBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_opens", ~F.col("_text").eqNullSafe(F.col("_before")))
+                .withColumn("_run", F.sum(F.col("_opens").cast("long")).over(neighbours.rowsBetween(Window.unboundedPreceding, 0)))
                 .select("doc_id", "text_sha256", "_range", "_run", "_opens"))
-    compared = stored(compared)
-
-    # A text has one run in each range that it reaches; most have one run.
-    runs = compared.groupBy("_range", "_run").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_n"),
-                                                 F.first("text_sha256").alias("text_sha256"))
-    same = Window.partitionBy("text_sha256")
-    first_run = Window.partitionBy("text_sha256").orderBy(F.col("_first").asc_nulls_last(), "_range")
-    runs = runs.select("_range", "_run", F.min("_first").over(same).alias("keep_id"), F.sum("_n").over(same).alias("group_size"),
-                       (F.row_number().over(first_run) == 1).alias("_leads"))
-    return compared.join(runs, ["_range", "_run"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("_leads") & (F.col("_opens") == 1)).alias("kept"), "text_sha256")
+    run = Window.partitionBy("_range", "_run")
+    compared = stored(compared.select("*", F.min("doc_id").over(run).alias("_first"), F.count("*").over(run).alias("_n"),
+                                      (F.col("_run") == F.max("_run").over(Window.partitionBy("_range"))).alias("_last")))
+
+    # Only a text at the border of a range can go on in the next one. There are two such runs for each range at most.
+    borders = compared.where((F.col("_run") == 1) | F.col("_last")).groupBy("_range", "_run").agg(
+        F.first("text_sha256").alias("_text"), F.first("_first").alias("_first"), F.first("_n").alias("_n"))
+    same = Window.partitionBy("_text")
+    borders = borders.select("_range", "_run", F.min("_first").over(same).alias("_all_first"), F.sum("_n").over(same).alias("_all_n"),
+                             (F.col("_range") == F.min("_range").over(same)).alias("_leads"))
+    return compared.join(F.broadcast(borders), ["_range", "_run"], "left").select(
+        "doc_id", F.coalesce("_all_first", "_first").alias("keep_id"), F.coalesce("_all_n", "_n").alias("group_size"),
+        (F.col("_opens") & F.coalesce("_leads", F.lit(True))).alias("kept"), "text_sha256")
 
 
 def _row_key(doc_id: Column, digest: Column) -> Column:
