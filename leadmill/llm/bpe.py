@@ -26,6 +26,8 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import Split
 
+from leadmill.llm.words import forget_powers
+
 WORD_END = b" "
 # Never part of UTF-8 text, so it can mark the cuts.
 CUT = 0xFF
@@ -168,6 +170,7 @@ def _with_column(df: DataFrame, name: str, kind, convert, definition: str) -> Da
     schema = StructType([f for f in df.schema.fields if f.name != name] + [StructField(name, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_powers()  # a worker that hashed words before still holds large tables
         own = codec(shared.value)
         for batch in batches:
             # Few texts at a time: a batch of very long texts then needs little more memory than itself.

@@ -40,6 +40,11 @@ def powers(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def forget_powers() -> None:
+    """Free the tables of powers; they are made again when needed."""
+    _POWERS.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (a bijection), so that any bits of the result can be used."""
     x = x ^ (x >> np.uint64(30))
