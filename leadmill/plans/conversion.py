@@ -8,7 +8,7 @@ from leadmill.functions.text import null_as_empty
 from leadmill.operators import lifecycle as L
 from leadmill.operators.keyed import prior_max
 from leadmill.plans.exports import export_verdicts
-from leadmill.sources.tables import Catalog, read_commands
+from leadmill.sources.tables import open_tables, read_commands
 
 FIRST_ACTIONS = ("status", "assignment", "approval", "attachment")
 
@@ -20,7 +20,7 @@ def _hours(start: str, end: str) -> F.Column:
 
 def agent_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Per owner, leads that reached Converted through commands and the usual number of commands before."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     commands = L.well_formed(read_commands(spark, root, *L.LEAD_OPS))
     converted = (commands.where("op = 'status' and status = 'Converted'").groupBy("target_id").agg(F.min("seq").alias("at"))
                  .join(cat.leads.select(F.col("id").alias("target_id"), F.col("owner").alias("stored_owner")), "target_id"))
@@ -33,7 +33,7 @@ def agent_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Moves between statuses through the command log, and the usual time since a lead's previous move."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     written = F.when(F.col("op") == "approve", "Contacted").otherwise(F.col("status"))
     steps = L.well_formed(read_commands(spark, root, "status", "approve")).select("seq", "target_id", "issued_at", written.alias("to_status"))
     steps = steps.join(cat.leads.select(F.col("id").alias("target_id"), F.col("status").alias("stored_status")), "target_id")
@@ -46,7 +46,7 @@ def stage_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def first_response_time(spark: SparkSession, root: str) -> DataFrame:
     """Per lead source, how long discovered leads wait for their first human action."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     found = cat.lead_events.where("event_type = 'discovered'").groupBy("lead_id").agg(F.min("created_at").alias("discovered"))
     found = found.join(cat.leads.select(F.col("id").alias("lead_id"), "source"), "lead_id")
     acted = (cat.lead_events.where(F.col("event_type").isin(*FIRST_ACTIONS)).select("lead_id", "created_at").join(found, "lead_id")
@@ -58,7 +58,7 @@ def first_response_time(spark: SparkSession, root: str) -> DataFrame:
 
 def score_validity(spark: SparkSession, root: str) -> DataFrame:
     """Per category, how often a converted lead has a higher score than an unfit one (ties count half)."""
-    ended = Catalog(spark, root).leads.where("status in ('Converted', 'Not Fit')")
+    ended = open_tables(spark, root).leads.where("status in ('Converted', 'Not Fit')")
     by_score = ended.groupBy("category", (F.col("urgency") + F.col("client_fit")).alias("score")).agg(
         F.count_if(F.col("status") == "Converted").alias("good"), F.count_if(F.col("status") == "Not Fit").alias("bad"))
     # One row for each score that occurs: scores are small whole numbers.
@@ -71,7 +71,7 @@ def score_validity(spark: SparkSession, root: str) -> DataFrame:
 
 def export_access_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every logged export with the verdict of the export rule on it."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     exports = cat.audit_logs.where("action = 'export.generated'").select(
         "id", "actor", F.regexp_extract("detail", r"(?s)^Generated (.*) CSV\z", 1).alias("kind"), "created_at")
     return export_verdicts(exports, cat.app_users).select("id", "actor", "kind", "verdict", "created_at")
@@ -84,7 +84,7 @@ LINKS = (("leads", "matched_client_id", "id", "client_profiles"), ("follow_up_ta
 
 def broken_references(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows that name a client or lead which doesn't exist."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     found = []
     for table, column, key, target in LINKS:
         rows = getattr(cat, table).where(F.col(column).isNotNull()).select(

@@ -8,7 +8,7 @@ from leadmill.functions import rules as R
 from leadmill.functions.text import thousands
 from leadmill.operators.ordering import priority_rank, top_k, with_position
 from leadmill.operators.prepare import client_names, load_users, normalize_clients
-from leadmill.sources.tables import Catalog
+from leadmill.sources.tables import Catalog, open_tables
 
 DEFAULT_AS_OF = "2026-07-01"
 
@@ -59,7 +59,7 @@ KPI_COLUMNS = ("lead_count", "qualified_count", "client_matches", "ready_for_out
 
 def lead_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Unscoped headline metrics over all stored leads and tasks."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     return _kpis(cat.leads, cat.follow_up_tasks).select(*KPI_COLUMNS)
 
 
@@ -76,7 +76,7 @@ SELECT (SELECT count(*) FROM leads) AS lead_count,
 
 def leads_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Lead count per exact category, with the lowest lead id of each."""
-    return Catalog(spark, root).leads.groupBy("category").agg(
+    return open_tables(spark, root).leads.groupBy("category").agg(
         F.count("*").alias("lead_count"), F.min("id").alias("first_id"))
 
 
@@ -85,7 +85,7 @@ LEADS_BY_CATEGORY_SQL = "SELECT category, count(*) AS lead_count, min(id) AS fir
 
 def leads_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Lead count per exact city."""
-    return Catalog(spark, root).leads.groupBy("city").agg(F.count("*").alias("lead_count"))
+    return open_tables(spark, root).leads.groupBy("city").agg(F.count("*").alias("lead_count"))
 
 
 LEADS_BY_CITY_SQL = "SELECT city, count(*) AS lead_count FROM leads GROUP BY city"
@@ -93,7 +93,7 @@ LEADS_BY_CITY_SQL = "SELECT city, count(*) AS lead_count FROM leads GROUP BY cit
 
 def status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Lead count per status that occurs, including non-standard ones."""
-    return Catalog(spark, root).leads.groupBy("status").agg(
+    return open_tables(spark, root).leads.groupBy("status").agg(
         F.count("*").alias("lead_count"), F.min("id").alias("first_id"))
 
 
@@ -102,7 +102,7 @@ STATUS_SUMMARY_SQL = "SELECT status, count(*) AS lead_count, min(id) AS first_id
 
 def conversion_rate(spark: SparkSession, root: str) -> DataFrame:
     """Converted leads as a percentage of all leads, one decimal."""
-    agg = Catalog(spark, root).leads.agg(
+    agg = open_tables(spark, root).leads.agg(
         F.count_if(F.col("status") == "Converted").alias("converted"), F.count("*").alias("total"))
     return agg.withColumn("conversion_rate", rate_one_decimal("converted", "total"))
 
@@ -116,7 +116,7 @@ FROM (SELECT count(*) FILTER (WHERE status = 'Converted') AS converted, count(*)
 
 def metrics_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The four public health metrics as (metric, value) rows."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     k = _kpis(cat.leads, cat.follow_up_tasks)
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value")) for m, c in (
         ("total_leads", "lead_count"), ("high_priority", "high_priority_leads"),
@@ -126,7 +126,7 @@ def metrics_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def task_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Open follow-up tasks, alone and beside the lead count."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     k = _kpis(cat.leads, cat.follow_up_tasks)
     return k.select(
         F.col("follow_up_queue").alias("open_tasks"), "lead_count",
@@ -149,7 +149,7 @@ def _cutoff(as_of: str) -> F.Column:
 
 def due_reminders(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Open tasks due by the day after ``as_of`` (text order, overdue included)."""
-    tasks = Catalog(spark, root).follow_up_tasks
+    tasks = open_tables(spark, root).follow_up_tasks
     cutoff = _cutoff(as_of)
     agg = tasks.agg(F.count_if(~F.col("status").eqNullSafe("Closed") & (F.col("due_date") <= cutoff))
                     .alias("due_count"))
@@ -165,7 +165,7 @@ FROM follow_up_tasks WHERE status IS DISTINCT FROM 'Closed' AND due_date <= '202
 
 def owner_workload(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per exact owner: leads, qualified, converted, open tasks and overdue tasks (one aggregate)."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     lead_part = cat.leads.select("owner", F.lit(1).alias("_l"),
                                  F.col("status").isin(*R.QUALIFIED_STATUSES).cast("int").alias("_q"),
                                  (F.col("status") == "Converted").cast("int").alias("_c"),
@@ -208,7 +208,7 @@ def scheduled_job_status(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 def automation_status(spark: SparkSession, root: str) -> DataFrame:
     """Latest run of each of the six intake workflows, with defaults for those that never ran."""
-    runs = Catalog(spark, root).automation_runs.where(F.col("workflow").isin(*R.WORKFLOWS))
+    runs = open_tables(spark, root).automation_runs.where(F.col("workflow").isin(*R.WORKFLOWS))
     latest = runs.groupBy("workflow").agg(F.max_by(
         F.struct("status", "created_at", "records_processed", "detail"),
         F.struct("created_at", "id")).alias("_r"))
@@ -226,7 +226,7 @@ def automation_status(spark: SparkSession, root: str) -> DataFrame:
 
 def leads_with_client(spark: SparkSession, root: str) -> DataFrame:
     """Every stored lead with its matched client's trimmed name and normalized contact email."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     names = client_names(cat.client_profiles)
     return (cat.leads.select("id", "matched_client_id")
             .join(names, F.col("matched_client_id") == F.col("client_id"), "left")
@@ -235,7 +235,7 @@ def leads_with_client(spark: SparkSession, root: str) -> DataFrame:
 
 def tasks_with_context(spark: SparkSession, root: str) -> DataFrame:
     """Every task with its lead's context and priority and its own client's name."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     return _tasks_context(cat).select("id", "lead_id", "context", "priority", "client_id", "client_name")
 
 
@@ -285,7 +285,7 @@ def filter_leads_where(leads: DataFrame, client_id=None, city=None, category=Non
 def filter_leads(spark: SparkSession, root: str, client_id=None, city="Toronto", category="",
                  priority="High", status="") -> DataFrame:
     """Stored leads matching the dashboard filters (defaults: Toronto, High priority)."""
-    leads = Catalog(spark, root).leads
+    leads = open_tables(spark, root).leads
     return filter_leads_where(leads, client_id, city, category, priority, status).select(
         "id", "matched_client_id", "city", "category", "priority", "status")
 
@@ -303,15 +303,10 @@ def default_agent_id(users: DataFrame) -> int | None:
 
 
 def role_scope(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
-    """(kind, id) of every lead and task the operator may see; default: the lowest-id agent."""
-    cat = Catalog(spark, root)
-    users = cat.app_users
-    if user_id is None:
-        user_id = default_agent_id(users)
-    row = (users.where(F.col("id") == user_id)
-           .select(F.lower(F.btrim("role", F.lit(R.WHITESPACE))).alias("role"),
-                   F.btrim("name", F.lit(R.WHITESPACE)).alias("name")).first())
-    role, name = (row["role"], row["name"]) if row else (None, None)
+    """(kind, id) of every lead and task the operator may see, none for an unknown one; default: the lowest-id agent."""
+    cat = open_tables(spark, root)
+    user_id = default_agent_id(cat.app_users) if user_id is None else user_id
+    role, name = user_scope(spark, cat.app_users, -1 if user_id is None else user_id)
     leads = scope_leads(cat.leads, role, name).select(F.lit("lead").alias("kind"), "id")
     tasks = scope_tasks(cat.follow_up_tasks, role, name).select(F.lit("task").alias("kind"), "id")
     return leads.unionByName(tasks)
@@ -320,7 +315,7 @@ def role_scope(spark: SparkSession, root: str, user_id: int | None = None) -> Da
 def lead_feed(spark: SparkSession, root: str, user_id: int | None = None, client_id=None, city="",
               category="", priority="", status="") -> DataFrame:
     """Filtered, role-scoped leads with client name: High, Medium, other; newest first."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     role, name = user_scope(spark, cat.app_users, user_id)
     leads = scope_leads(filter_leads_where(cat.leads, client_id, city, category, priority, status), role, name)
     names = client_names(cat.client_profiles).select("client_id", "client_name")
@@ -333,7 +328,7 @@ def lead_feed(spark: SparkSession, root: str, user_id: int | None = None, client
 
 def open_task_queue(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
     """Role-scoped tasks not closed, earliest due first, with lead context and client."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     role, name = user_scope(spark, cat.app_users, user_id)
     tasks = scope_tasks(cat.follow_up_tasks, role, name).where(~F.col("status").eqNullSafe("Closed"))
     rows = _tasks_context(cat, tasks)
@@ -343,7 +338,7 @@ def open_task_queue(spark: SparkSession, root: str, user_id: int | None = None)
 
 def approval_queue(spark: SparkSession, root: str) -> DataFrame:
     """The ten leads awaiting outreach approval to review first."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     names = client_names(cat.client_profiles).select("client_id", "client_name")
     waiting = (cat.leads.where(F.col("outreach_status") == "Needs approval")
                .select("id", "priority", "created_at", "category", "city", "matched_client_id")
@@ -355,7 +350,7 @@ def approval_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_activity(spark: SparkSession, root: str) -> DataFrame:
     """The twenty newest timeline entries with each lead's category and city."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     top = top_k(cat.lead_events, [F.col("created_at").desc(), F.col("id").desc()], 20)
     leads = cat.leads.select(F.col("id").alias("_lid"), "category", "city")
     return (top.join(leads, F.col("lead_id") == F.col("_lid"), "left")
@@ -371,7 +366,7 @@ FROM (SELECT * FROM lead_events ORDER BY created_at DESC, id DESC LIMIT 20) e LE
 
 def recent_audit(spark: SparkSession, root: str) -> DataFrame:
     """The twenty newest audit records."""
-    top = top_k(Catalog(spark, root).audit_logs, [F.col("created_at").desc(), F.col("id").desc()], 20)
+    top = top_k(open_tables(spark, root).audit_logs, [F.col("created_at").desc(), F.col("id").desc()], 20)
     return top.select("position", "id", "actor", "action", "entity_type", "entity_id", "detail", "created_at")
 
 
@@ -384,14 +379,14 @@ FROM (SELECT * FROM audit_logs ORDER BY created_at DESC, id DESC LIMIT 20)
 
 def client_directory(spark: SparkSession, root: str) -> DataFrame:
     """All client profiles (inactive included) by name, then id."""
-    clients = normalize_clients(Catalog(spark, root).client_profiles)
+    clients = normalize_clients(open_tables(spark, root).client_profiles)
     ranked = with_position(clients, [F.col("name"), F.col("id")])
     return ranked.select("position", "id", "name", "category", "city", "service_area", "status")
 
 
 def user_directory(spark: SparkSession, root: str, active_only: bool = True) -> DataFrame:
     """Loaded operators (active only by default) by role, name, id."""
-    users = load_users(Catalog(spark, root).app_users).where(F.col("outcome") == "loaded")
+    users = load_users(open_tables(spark, root).app_users).where(F.col("outcome") == "loaded")
     if active_only:
         users = users.where("active")
     ranked = with_position(users, [F.col("role"), F.col("name"), F.col("id")])
@@ -408,7 +403,7 @@ def kpis_per_agent(spark: SparkSession, root: str) -> DataFrame:
     An agent sees its own leads plus the unassigned ones, so per-owner totals are
     computed once and each agent adds the 'Unassigned' totals to its own.
     """
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     leads = cat.leads.select("owner", F.lit(1).alias("_l"),
                              F.col("status").isin(*R.QUALIFIED_STATUSES).cast("int").alias("_q"),
                              (F.col("priority") == "High").cast("int").alias("_h"),
@@ -436,7 +431,7 @@ def kpis_per_agent(spark: SparkSession, root: str) -> DataFrame:
 
 def analytics_overview(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
     """One operator's analytics in one row: headline counts, conversion rate and count maps."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     role, name = user_scope(spark, cat.app_users, user_id)
     leads = scope_leads(cat.leads, role, name)
     tasks = scope_tasks(cat.follow_up_tasks, role, name)
@@ -458,7 +453,7 @@ def analytics_overview(spark: SparkSession, root: str, user_id: int | None = Non
 
 def daily_report(spark: SparkSession, root: str, title: str = "Lead operations") -> DataFrame:
     """The daily Markdown report as numbered lines."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     k = _kpis(cat.leads, cat.follow_up_tasks)
     rate = F.when(F.col("lead_count") == 0, F.lit("0")).otherwise(F.format_number("conversion_rate", 1))
     head = k.select(F.inline(F.array(*[F.struct(F.lit(i).alias("_o"), line.alias("line")) for i, line in enumerate([

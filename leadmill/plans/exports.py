@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadmill.functions.text import strip_ws
 from leadmill.operators.ordering import with_position
 from leadmill.operators.prepare import client_names, load_users
-from leadmill.sources.tables import Catalog
+from leadmill.plans.dashboard import scope_tasks, user_scope
+from leadmill.sources.tables import open_tables
 
 LEAD_EXPORT_COLUMNS = (
     "id", "source", "category", "city", "context", "urgency", "client_fit", "priority", "status", "owner",
@@ -29,7 +30,7 @@ PART_ROWS = 1_000_000
 
 def lead_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """All stored leads with client name, ordered by priority text then id."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     names = client_names(cat.client_profiles).select("client_id", "client_name")
     rows = (cat.leads.join(names, F.col("matched_client_id") == F.col("client_id"), "left")
             .withColumn("client_name", F.coalesce("client_name", F.lit(""))))
@@ -38,13 +39,9 @@ def lead_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_csv_export(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
-    """Follow-up tasks (closed included) with lead context and client name; agents get their own."""
-    cat = Catalog(spark, root)
-    tasks = cat.follow_up_tasks
-    if user_id is not None:
-        user = load_users(cat.app_users).where(F.col("id") == user_id).select("role", "name").first()
-        if user is not None and user["role"] == "agent":
-            tasks = tasks.where(F.col("owner") == user["name"])
+    """Follow-up tasks (closed included) with lead context and client name; agents get their own, unknown users none."""
+    cat = open_tables(spark, root)
+    tasks = scope_tasks(cat.follow_up_tasks, *user_scope(spark, cat.app_users, user_id))
     leads = cat.leads.select(F.col("id").alias("_lid"), "context")
     names = client_names(cat.client_profiles).select(F.col("client_id").alias("_cid"), "client_name")
     rows = (tasks.join(leads, F.col("lead_id") == F.col("_lid"), "left")
@@ -86,7 +83,7 @@ def export_verdicts(requests: DataFrame, users: DataFrame) -> DataFrame:
 def check_export(spark: SparkSession, root: str, actor: str, kind: str) -> None:
     """Refuse an export that the actor's accounts don't allow; jobs without an account may export."""
     asked = spark.range(1).select(F.lit(actor).alias("actor"), F.lit(kind).alias("kind"))
-    if export_verdicts(asked, Catalog(spark, root).app_users).first()["verdict"] == "denied":
+    if export_verdicts(asked, open_tables(spark, root).app_users).first()["verdict"] == "denied":
         raise PermissionError(f"{actor} may not export {kind}")
 
 

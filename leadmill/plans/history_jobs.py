@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadmill.operators import activity, history, lifecycle as L
 from leadmill.session import cut_lineage
-from leadmill.sources.tables import Catalog, read_commands
+from leadmill.sources.tables import open_tables, read_commands
 
 
 def lead_history(spark: SparkSession, root: str) -> DataFrame:
     """Status and owner of every lead over time, with the command that started each period."""
     commands = L.well_formed(read_commands(spark, root, "status", "approve", "assign"))
-    return history.lead_periods(Catalog(spark, root).leads, commands)
+    return history.lead_periods(open_tables(spark, root).leads, commands)
 
 
 def peak_open_tasks(spark: SparkSession, root: str) -> DataFrame:
     """The highest number of follow-up tasks each owner had open at one moment, and when that was first."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     # Only assignments of leads that exist are accepted, so tasks of missing leads keep their owner.
     commands = L.accepted(read_commands(spark, root, "assign", "close"), cat.leads)
     found = history.peaks(cut_lineage(history.open_times(cat.follow_up_tasks, commands), "open-times"))
@@ -26,13 +26,13 @@ def peak_open_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_requests(spark: SparkSession, root: str) -> DataFrame:
     """Leads whose contact asked for the same kind of service in the 30 days before, with the latest earlier lead."""
-    return history.earlier_requests(Catalog(spark, root).leads)
+    return history.earlier_requests(open_tables(spark, root).leads)
 
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """A summary of the leads of each source that were worked on each day, to be kept and combined."""
     commands = L.well_formed(read_commands(spark, root, *L.LEAD_OPS))
-    sources = Catalog(spark, root).leads.select(F.col("id").alias("lead_id"), "source")
+    sources = open_tables(spark, root).leads.select(F.col("id").alias("lead_id"), "source")
     actions = commands.select(F.col("target_id").alias("lead_id"), F.to_date("issued_at").alias("day")).distinct()
     return activity.summarise(actions.join(sources, "lead_id"))
 

@@ -14,7 +14,7 @@ from leadmill.sources.csv_uploads import header_check, parse_uploads
 from leadmill.sources.feeds import item_fields, parse_feeds
 from leadmill.sources.payloads import PASSTHROUGH_KEYS, text_budget, validation_error
 from leadmill.session import cut_lineage
-from leadmill.sources.tables import Catalog
+from leadmill.sources.tables import open_tables
 
 MALFORMED_FEED = "Malformed feed"
 
@@ -26,7 +26,7 @@ def _first_filled(*cols: str) -> F.Column:
 
 def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
     """Header names, missing required columns and the header error of every upload."""
-    parsed = parse_uploads(Catalog(spark, root).csv_uploads)
+    parsed = parse_uploads(open_tables(spark, root).csv_uploads)
     return header_check(parsed).select("upload_id", "header", "missing", "passes", "error")
 
 
@@ -37,7 +37,7 @@ class CsvImport:
     """
 
     def __init__(self, spark: SparkSession, root: str, uploads: DataFrame | None = None, leads: DataFrame | None = None):
-        cat = Catalog(spark, root)
+        cat = open_tables(spark, root)
         uploads = cat.csv_uploads if uploads is None else uploads
         history = (cat.leads if leads is None else leads).select("id", "category", "city", "context", "budget")
         parsed = cut_lineage(parse_uploads(uploads), "parsed-uploads")
@@ -121,7 +121,7 @@ def import_history(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def feed_items(spark: SparkSession, root: str) -> DataFrame:
     """The first ten items of every parseable feed document, with inferred lead fields."""
-    items = parse_feeds(Catalog(spark, root).feed_documents).where("parsed AND item_no > 0")
+    items = parse_feeds(open_tables(spark, root).feed_documents).where("parsed AND item_no > 0")
     return item_fields(items).select("fetch_id", "item_no", "title", "description", "context", "category",
                                      "city", "budget", "source_url")
 
@@ -133,7 +133,7 @@ class FeedDiscovery:
     """
 
     def __init__(self, spark: SparkSession, root: str, documents: DataFrame | None = None, leads: DataFrame | None = None):
-        cat = Catalog(spark, root)
+        cat = open_tables(spark, root)
         leads = cat.leads if leads is None else leads
         parsed = cut_lineage(parse_feeds(cat.feed_documents if documents is None else documents), "parsed-feeds")
         self.parsed = parsed

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadmill.operators import lifecycle as L
 from leadmill.plans.profile_jobs import _reviews
-from leadmill.sources.tables import Catalog
+from leadmill.sources.tables import open_tables
 
 DEFAULT_AS_OF = "2026-07-01"
 CLOSED_STATUSES = ("Converted", "Not Fit")
@@ -17,7 +17,7 @@ OLDEST_BUCKET = "over 90 days"
 
 def lead_aging(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Open leads (not Converted or Not Fit) per owner, status and days since their last update."""
-    leads = Catalog(spark, root).leads.where(~F.col("status").isin(*CLOSED_STATUSES))
+    leads = open_tables(spark, root).leads.where(~F.col("status").isin(*CLOSED_STATUSES))
     age = F.datediff(F.lit(as_of).cast("date"), F.to_date("updated_at"))
     bucket = F.when(age < 0, "updated after as-of")
     for bound, label in AGE_BUCKETS:
@@ -40,7 +40,7 @@ GROUP BY 1, 2, 3
 
 def client_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per client with drafted reviews: count, mean rating, negative and attention counts."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     r = _reviews(cat).where(F.col("outcome") == "drafted")
     return r.groupBy("client_id").agg(
         F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"),
@@ -64,7 +64,7 @@ GROUP BY client_id
 
 def command_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per command op as written: distinct commands, accepted ones and rejections by reason."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     checked = L.validate_commands(cat.lead_commands, cat.leads)
     return checked.groupBy("op").agg(
         F.count("*").alias("commands"), F.count_if(F.col("reason").isNull()).alias("accepted"),

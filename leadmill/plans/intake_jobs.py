@@ -14,7 +14,7 @@ from leadmill.operators.prepare import active_profiles, agent_names
 from leadmill.operators.scoring import score_leads as _score, with_text_signals
 from leadmill.sources.payloads import normalize_payloads, validation_error
 from leadmill.session import cut_lineage
-from leadmill.sources.tables import Catalog
+from leadmill.sources.tables import Catalog, open_tables
 
 
 def normalized_payloads(cat: Catalog, payloads: DataFrame | None = None) -> DataFrame:
@@ -34,38 +34,38 @@ def valid_payloads(cat: Catalog) -> DataFrame:
 
 def normalize_leads(spark: SparkSession, root: str) -> DataFrame:
     """Aliases resolved, defaults applied, text trimmed and budget read, for every JSON object body."""
-    return (normalize_payloads(Catalog(spark, root).intake_payloads).where("is_object")
+    return (normalize_payloads(open_tables(spark, root).intake_payloads).where("is_object")
             .select("seq", "source", "category", "city", "context", "budget", "source_url",
                     "raw_source_text", "contact_info"))
 
 
 def validate_leads(spark: SparkSession, root: str) -> DataFrame:
     """valid flag and first failing rule per payload ('Malformed payload' for non-objects)."""
-    return normalized_payloads(Catalog(spark, root)).select(
+    return normalized_payloads(open_tables(spark, root)).select(
         "seq", F.col("error").isNull().alias("valid"), "error")
 
 
 def lead_text_signals(spark: SparkSession, root: str) -> DataFrame:
     """Urgency, urgency label, buying intent and spam likelihood of each valid lead's context."""
-    return with_text_signals(valid_payloads(Catalog(spark, root))).select(
+    return with_text_signals(valid_payloads(open_tables(spark, root))).select(
         "seq", "urgency", "urgency_label", "detected_intent", "spam_probability")
 
 
 def draft_outreach(spark: SparkSession, root: str) -> DataFrame:
     """First outreach draft per valid lead in its requested tone (professional by default)."""
-    df = valid_payloads(Catalog(spark, root)).withColumn("tone", T.outreach_tone(F.col("in_tone")))
+    df = valid_payloads(open_tables(spark, root)).withColumn("tone", T.outreach_tone(F.col("in_tone")))
     return df.select("seq", "tone", T.outreach_draft("category", "city", "tone").alias("draft"))
 
 
 def client_fit(spark: SparkSession, root: str) -> DataFrame:
     """Fit of every valid lead against every active client profile."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     return client_fit_pairs(valid_payloads(cat), active_profiles(cat.client_profiles), "seq")
 
 
 def best_client(spark: SparkSession, root: str) -> DataFrame:
     """Best active client per valid lead, or none below the minimum fit."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     leads = valid_payloads(cat).select("seq", "category", "city", "context", "budget")
     return _best_client(leads, active_profiles(cat.client_profiles), "seq").select(
         "seq", "matched_client_id", "client_fit")
@@ -77,14 +77,14 @@ def scored_payloads(cat: Catalog) -> DataFrame:
 
 def match_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Ordered plain-sentence reasons for each valid lead's chosen client."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     leads = valid_payloads(cat).select("seq", "category", "city", "context", "budget")
     return _score(leads, active_profiles(cat.client_profiles), "seq").select("seq", "match_reasons")
 
 
 def score_leads(spark: SparkSession, root: str) -> DataFrame:
     """Full scoring of each valid lead."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     leads = valid_payloads(cat).select("seq", "category", "city", "context", "budget")
     return _score(leads, active_profiles(cat.client_profiles), "seq").select(
         "seq", "urgency", "urgency_label", "detected_intent", "spam_probability", "matched_client_id",
@@ -93,7 +93,7 @@ def score_leads(spark: SparkSession, root: str) -> DataFrame:
 
 def client_match_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per active client: valid incoming leads it wins, high-priority wins, value and mean fit."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     active = active_profiles(cat.client_profiles)
     leads = valid_payloads(cat).select("seq", "category", "city", "context", "budget")
     won = (_score(leads, active, "seq").where(F.col("matched_client_id").isNotNull())
@@ -108,7 +108,7 @@ def client_match_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def priority_worklist(spark: SparkSession, root: str) -> DataFrame:
     """The ten best valid, non-duplicate incoming leads, with their matched client."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     valid = dedup.with_dup_key(valid_payloads(cat).select("seq", "category", "city", "context", "budget"))
     stats = intake.key_stats(valid, cat.leads, "seq")
     fresh = (valid.join(stats, list(dedup.KEY), "left")
@@ -126,7 +126,7 @@ def priority_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Most recent stored lead (and number of stored leads) with each valid lead's duplicate key."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     valid = dedup.with_dup_key(valid_payloads(cat).select("seq", "category", "city", "context", "budget"))
     hist = dedup.history_index(cat.leads)
     return (valid.join(hist, list(dedup.KEY), "left")
@@ -136,7 +136,7 @@ def duplicate_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_reject(spark: SparkSession, root: str) -> DataFrame:
     """Reject-mode dedup of valid leads against history and earlier valid leads of the run."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     valid = dedup.with_dup_key(valid_payloads(cat).select("seq", "category", "city", "context", "budget"))
     stats = intake.key_stats(valid, cat.leads, "seq")
     out = valid.join(stats, list(dedup.KEY), "left").select(
@@ -148,7 +148,7 @@ def dedup_reject(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_flag(spark: SparkSession, root: str) -> DataFrame:
     """Form-mode duplicate probability (92 or 0) for valid form leads; no row is dropped."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     valid = dedup.with_dup_key(valid_payloads(cat).select("seq", "channel", "category", "city", "context",
                                                           "budget"))
     stats = intake.key_stats(valid, cat.leads, "seq")
@@ -159,7 +159,7 @@ def dedup_flag(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Idempotent load by exact context: inserted when no stored lead or earlier row has that context."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     valid = valid_payloads(cat).select("seq", "context")
     stored = cat.leads.select("context").distinct().withColumn("_stored", F.lit(True))
     first = valid.groupBy("context").agg(F.min("seq").alias("_first"))
@@ -174,7 +174,7 @@ class JsonIntake:
     """
 
     def __init__(self, spark: SparkSession, root: str, payloads: DataFrame | None = None, leads: DataFrame | None = None):
-        cat = Catalog(spark, root)
+        cat = open_tables(spark, root)
         self.cat = cat
         leads = cat.leads if leads is None else leads
         incoming = normalized_payloads(cat, payloads)
@@ -236,7 +236,7 @@ def intake_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_rescoring(spark: SparkSession, root: str) -> DataFrame:
     """Re-match and re-score every stored lead against the current active profiles."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     stored = cat.leads.select("id", "category", "city", "context", "budget",
                               F.col("matched_client_id").alias("_old_client"), F.col("priority").alias("_old_pri"))
     scored = _score(stored, active_profiles(cat.client_profiles), "id")

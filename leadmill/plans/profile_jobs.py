@@ -11,22 +11,22 @@ from leadmill.operators.conform import conform_leads
 from leadmill.operators.ordering import with_position
 from leadmill.operators.prepare import (CLIENT_COLUMNS, client_names, load_users, matchable_profiles,
                                         normalize_clients as _normalize_clients, profile_terms as _profile_terms)
-from leadmill.sources.tables import Catalog
+from leadmill.sources.tables import Catalog, open_tables
 
 
 def normalize_clients(spark: SparkSession, root: str) -> DataFrame:
     """Submitted client profiles as stored: trimmed, defaults for absent fields."""
-    return _normalize_clients(Catalog(spark, root).client_profiles)
+    return _normalize_clients(open_tables(spark, root).client_profiles)
 
 
 def profile_terms(spark: SparkSession, root: str) -> DataFrame:
     """Compiled lower-case term arrays of every profile."""
-    return _profile_terms(_normalize_clients(Catalog(spark, root).client_profiles))
+    return _profile_terms(_normalize_clients(open_tables(spark, root).client_profiles))
 
 
 def client_profile_load(spark: SparkSession, root: str) -> DataFrame:
     """Matchable profiles: normalized values, compiled terms and the active flag."""
-    p = matchable_profiles(Catalog(spark, root).client_profiles)
+    p = matchable_profiles(open_tables(spark, root).client_profiles)
     return p.select("id", "name", "category", "city", "service_area", "min_budget", "max_budget", "contact_email",
                     "status", "active", "category_terms", "service_terms", "keyword_terms", "negative_terms")
 
@@ -41,7 +41,7 @@ def client_audit_rows(loaded: DataFrame, already_loaded_ids: DataFrame | None =
 
 def user_account_load(spark: SparkSession, root: str) -> DataFrame:
     """Operator accounts with normalized email, role and name and their load outcome."""
-    return load_users(Catalog(spark, root).app_users).select("id", "email", "name", "role", "active", "outcome")
+    return load_users(open_tables(spark, root).app_users).select("id", "email", "name", "role", "active", "outcome")
 
 
 def user_audit_rows(users: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def user_audit_rows(users: DataFrame) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment of every review with a rating."""
-    r = Catalog(spark, root).review_submissions.where(F.col("rating").isNotNull())
+    r = open_tables(spark, root).review_submissions.where(F.col("rating").isNotNull())
     return r.select("review_id", "rating", T.review_sentiment("rating", "text").alias("sentiment"))
 
 
@@ -81,12 +81,12 @@ def _reviews(cat: Catalog) -> DataFrame:
 
 def review_response_load(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment, reply draft and attention flag of every review; unusable ones rejected."""
-    return _reviews(Catalog(spark, root)).drop("submitted_at")
+    return _reviews(open_tables(spark, root)).drop("submitted_at")
 
 
 def review_queue(spark: SparkSession, root: str) -> DataFrame:
     """Drafted reviews, those needing attention first, then lowest rating, then id."""
-    cat = Catalog(spark, root)
+    cat = open_tables(spark, root)
     names = client_names(cat.client_profiles).select("client_id", "client_name")
     r = _reviews(cat).where(F.col("outcome") == "drafted").join(names, "client_id", "left")
     ranked = with_position(r, [F.col("attention_required").desc(), F.col("rating"), F.col("review_id")])
@@ -95,7 +95,7 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Groups of stored leads sharing the intake duplicate key."""
-    return dedup.duplicate_clusters(Catalog(spark, root).leads)
+    return dedup.duplicate_clusters(open_tables(spark, root).leads)
 
 
 DUPLICATE_CLUSTERS_SQL = """
@@ -111,7 +111,7 @@ OLDER_SNAPSHOT_MISSING = ("owner", "source_url", "raw_source_text", "detected_in
 
 def snapshot_schema_conform(spark: SparkSession, root: str) -> DataFrame:
     """A snapshot lacking later columns, lifted to the current schema with defaults."""
-    older = Catalog(spark, root).leads.drop(*OLDER_SNAPSHOT_MISSING)
+    older = open_tables(spark, root).leads.drop(*OLDER_SNAPSHOT_MISSING)
     return conform_leads(older).select("id", *OLDER_SNAPSHOT_MISSING)
 
 
@@ -137,7 +137,7 @@ def backfill_profiles(spark: SparkSession, root: str) -> DataFrame:
     The defaults table holds, per trimmed client name, the value of the lowest-id
     profile with that field non-empty.
     """
-    profiles = _normalize_clients(Catalog(spark, root).client_profiles)
+    profiles = _normalize_clients(open_tables(spark, root).client_profiles)
     defaults = profiles.groupBy("name").agg(*[
         F.min_by(F.when(F.col(f) != "", F.col(f)), F.when(F.col(f) != "", F.col("id"))).alias(f)
         for f in BACKFILL_FIELDS])

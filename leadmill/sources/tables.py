@@ -37,17 +37,26 @@ class Catalog:
     """Lazy accessor for the tables of one folder: ``Catalog(spark, root).leads``.
 
     Opening a catalog applies the SQL settings the jobs rely on to the session
-    (see ``leadmill.session.apply_runtime_conf``), whoever built the session.
+    (see ``leadmill.session.apply_runtime_conf``), whoever built the session. Tables that
+    are given by name take the place of the folder's own.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
         from leadmill.session import apply_runtime_conf
 
         apply_runtime_conf(spark)
         self.spark = spark
         self.root = root
+        self.given = given
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in self.__dict__.get("given", ()):
+            return self.given[name]
         if name in TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def open_tables(spark: SparkSession, root: str | Catalog) -> Catalog:
+    """The tables of a folder, or a catalog that is open already, such as that of a lead store."""
+    return root if isinstance(root, Catalog) else Catalog(spark, root)
