@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.exchange.reuse": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
