@@ -1,7 +1,7 @@
 """Pushed JSON lead payloads: parse, resolve aliases and defaults, read the budget.
 
 Bodies are parsed once into a Variant, which keeps the JSON type of each value:
-a field "falls back" when it is absent, null, '', false or 0, exactly as a
+a field "falls back" when it is absent, null, '', false, 0, {} or [], exactly as a
 truthiness test on a loaded JSON object would, and the budget keeps the
 difference between the number 12, the string "12" and the boolean true.
 """
@@ -34,10 +34,22 @@ def _vtype(key: str) -> Column:
     return F.expr(f"schema_of_variant(try_variant_get(_v, '$.{key}', 'variant'))")
 
 
+def _own_fields(body: Column) -> Column:
+    """The text of a JSON object without its string values and without what nested objects and arrays hold."""
+    bare = F.regexp_replace(body, r'("\w+"\s*+:)|"(?:[^"\\]|\\.)*+"', "$1")
+    pieces = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]|[^\[\]{}]+"), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    step = lambda seen, piece: F.struct(
+        (seen.depth + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)).alias("depth"),
+        F.when((seen.depth == 1) & ~piece.isin("{", "[", "}", "]"), F.concat(seen.text, piece)).otherwise(seen.text).alias("text"))
+    nested = F.regexp_count(bare, F.lit(r"[\[{]")) > 1
+    return F.when(nested, F.aggregate(pieces, start, step).text).otherwise(bare)
+
+
 def _extract(key: str) -> list[Column]:
     text = F.expr(f"try_variant_get(_v, '$.{key}', 'string')")
     # Numbers keep their JSON text (1.50, 1e3), which a variant doesn't hold: the last one written for the key, if it is of equal value.
-    written = F.try_element_at(F.regexp_extract_all("body", F.lit(f'"{key}"\\s*:\\s*(-?[0-9][-+0-9.eE]*)'), 1), F.lit(-1))
+    written = F.try_element_at(F.regexp_extract_all("_own", F.lit(f'"{key}"\\s*:\\s*(-?[0-9][-+0-9.eE]*)'), 1), F.lit(-1))
     cols = [F.when(text.try_cast("double").isNotNull() & (written.try_cast("double") == text.try_cast("double")), written).otherwise(text).alias(f"_s_{key}")]
     if key == "budget":
         cols.append(_vtype(key).alias("_t_budget"))
@@ -45,14 +57,14 @@ def _extract(key: str) -> list[Column]:
 
 
 def _truthy(key: str) -> Column:
-    """The value is present and not null, '', false or a numeric zero.
+    """The value is present and not null, '', false, a numeric zero or an empty object or array.
 
-    The JSON type is looked up only when the text could be falsy ('false' or a zero),
-    where it decides between the string and the boolean or number.
+    The JSON type is looked up only when the text could be falsy ('false', a zero, '{}'),
+    where it decides between the string and the other kinds.
     """
     s = F.col(f"_s_{key}")
     return (F.when(s.isNull() | (s == ""), False)
-            .when((s == "false") | (s.try_cast("double") == 0), _vtype(key) == "STRING")
+            .when(s.isin("false", "{}", "[]") | (s.try_cast("double") == 0), _vtype(key) == "STRING")
             .otherwise(True))
 
 
@@ -95,7 +107,7 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     base = ["seq", "received_at", "channel", "actor"]
     # As the element of an array, a body that goes on after its object isn't valid JSON or gives two.
     single = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    parsed = payloads.select(*base, F.when(single, F.expr("try_parse_json(body)")).alias("_v"), "body")
+    parsed = payloads.select(*base, F.when(single, F.expr("try_parse_json(body)")).alias("_v"), _own_fields(F.col("body")).alias("_own"))
     typed = parsed.select(*base, "_v", *[c for k in KEYS for c in _extract(k)])
     flagged = typed.select(
         *base, "_v", *[F.col(f"_s_{k}") for k in KEYS], F.col("_t_budget"),
