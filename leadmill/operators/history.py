@@ -6,7 +6,7 @@ one that holds a large share of all rows is worked on by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadmill.functions.text import null_as_empty, strip_ws
 from leadmill.operators.keyed import prior_max, running_sum
@@ -56,6 +56,39 @@ def states_at(periods: DataFrame, moments: DataFrame) -> DataFrame:
     return moments.join(known, "lead_id").where("seq >= _from and seq < _to").drop("_from", "_to")
 
 
+def month_end_counts(leads: DataFrame, commands: DataFrame) -> DataFrame:
+    """Leads and their value in each status at the end of every month: month, status, leads, value.
+
+    Months run from the first in which a lead was created to the last. A lead has the status
+    written by the latest command by arrival of those issued until then, else its stored one.
+    A lead is worked on only in months in which its status changes, so neither leads nor
+    commands are repeated for every month.
+    """
+    month = lambda c: F.trunc(c, "month").alias("month")
+    written = F.when(F.col("op") == "approve", F.lit("Contacted")).otherwise(F.col("status"))
+    # Commands of a busy lead are summed up per month before they meet.
+    last = commands.where(F.col("op").isin("status", "approve")).groupBy(F.col("target_id").alias("lead_id"), month("issued_at")).agg(
+        F.max(F.struct("seq", written.alias("status"))).alias("written"))
+    known = leads.select(F.col("id").alias("lead_id"), month("created_at"), "status", "budget")
+    # What was written before a lead was created counts from its first month on.
+    later = last.join(known.withColumnRenamed("month", "_made").drop("status"), "lead_id").withColumn("month", F.greatest("month", "_made")).drop("_made")
+    stored = known.withColumn("written", F.struct(F.lit(FAR_PAST).alias("seq"), "status")).drop("status")
+    states = stored.unionByName(later).groupBy("lead_id", "month").agg(F.max("written").alias("written"), F.first("budget").alias("budget"))
+    order = Window.partitionBy("lead_id").orderBy("month")
+    states = states.withColumn("status", F.max("written").over(order)["status"]).withColumn("_old", F.lag("status").over(order))
+
+    gain = lambda status, n: F.struct(F.col(status).alias("status"), F.lit(n).alias("n"), (F.col("budget") * n).alias("value"), F.col("_old").isNull().alias("new"))
+    moves = states.where("_old is null or _old != status").select("month", F.inline(F.array(gain("status", 1), gain("_old", -1)))).where("status is not null")
+    moves = moves.groupBy("status", "month").agg(F.sum("n").alias("n"), F.sum("value").alias("value"), F.max(F.when(F.col("new"), F.col("month"))).alias("_made"))
+    # From here on there is one row for each status and month.
+    moves = moves.withColumn("_end", F.max("_made").over(Window.partitionBy())).where("month <= _end")
+    by_month = Window.partitionBy("status").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("_end"))
+    totals = moves.select("status", "month", until.alias("_until"), F.sum("n").over(by_month).alias("leads"), F.sum("value").over(by_month).alias("value"))
+    every = F.explode(F.sequence("month", "_until", F.expr("interval 1 month")))
+    return totals.where("leads > 0").select(every.alias("month"), "status", "leads", "value")
+
+
 def open_times(tasks: DataFrame, commands: DataFrame) -> DataFrame:
     """When each task was open, and with whom: rows of owner, start and end (microseconds, null if it still is).
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from leadmill.functions.text import null_as_empty
 from leadmill.operators import lifecycle as L
 from leadmill.operators.keyed import prior_max
 from leadmill.plans.exports import export_verdicts
-from leadmill.sources.tables import open_tables, read_commands
+from leadmill.session import scratch_path
+from leadmill.sources.tables import Catalog, open_tables, read_commands
 
 FIRST_ACTIONS = ("status", "assignment", "approval", "attachment")
 
@@ -82,15 +86,30 @@ LINKS = (("leads", "matched_client_id", "id", "client_profiles"), ("follow_up_ta
          ("lead_events", "lead_id", "id", "leads"))
 
 
-def broken_references(spark: SparkSession, root: str) -> DataFrame:
-    """Stored rows that name a client or lead which doesn't exist."""
-    cat = open_tables(spark, root)
-    found = []
-    for table, column, key, target in LINKS:
-        rows = getattr(cat, table).where(F.col(column).isNotNull()).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(key).cast("long").alias("row_id"), F.col(column).alias("missing_id"))
-        found.append(rows.join(getattr(cat, target).select(F.col("id").alias("missing_id")), "missing_id", "left_anti"))
-    out = found[0]
-    for rows in found[1:]:
-        out = out.unionByName(rows)
-    return out.select("table_name", "column_name", "row_id", "missing_id")
+def set_aside_broken(cat: Catalog, folder: str) -> None:
+    """Write the rows of each table that name a missing client or lead to ``folder``/<table>.
+
+    They keep all their columns; ``broken_links`` lists the columns at fault and the ids
+    that were not found. The stored tables stay as they are.
+    """
+    for table in dict.fromkeys(link[0] for link in LINKS):
+        rows, broken = getattr(cat, table), []
+        for _, column, _, target in (link for link in LINKS if link[0] == table):
+            known = getattr(cat, target).select(F.col("id").alias(f"_{column}"))
+            rows = rows.join(known, F.col(column) == F.col(f"_{column}"), "left")
+            broken.append(F.when(F.col(column).isNotNull() & F.col(f"_{column}").isNull(), F.struct(
+                F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))))
+        rows = rows.withColumn("broken_links", F.array_compact(F.array(*broken))).where(F.size("broken_links") > 0)
+        rows.drop(*[f"_{link[1]}" for link in LINKS]).write.parquet(os.path.join(folder, table))
+
+
+def broken_references(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stored rows that name a client or lead which doesn't exist.
+
+    The rows themselves are set aside in ``folder``, a new one of the checkpoint folder if not given.
+    """
+    folder = folder or scratch_path(spark, "broken-rows")
+    set_aside_broken(open_tables(spark, root), folder)
+    found = [spark.read.parquet(os.path.join(folder, table)).select(F.lit(table).alias("table_name"), F.col(key).cast("long").alias("row_id"), F.inline("broken_links"))
+             for table, key in dict.fromkeys((link[0], link[2]) for link in LINKS)]
+    return reduce(DataFrame.unionByName, found).select("table_name", "column_name", "row_id", "missing_id")

@@ -15,6 +15,12 @@ def lead_history(spark: SparkSession, root: str) -> DataFrame:
     return history.lead_periods(open_tables(spark, root).leads, commands)
 
 
+def status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Leads and their value in each status at the end of every month."""
+    commands = L.well_formed(read_commands(spark, root, "status", "approve"))
+    return history.month_end_counts(open_tables(spark, root).leads, commands)
+
+
 def peak_open_tasks(spark: SparkSession, root: str) -> DataFrame:
     """The highest number of follow-up tasks each owner had open at one moment, and when that was first."""
     cat = open_tables(spark, root)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadmill.operators import lifecycle as L
+from leadmill.operators.prepare import client_names
 from leadmill.plans.profile_jobs import _reviews
-from leadmill.sources.tables import open_tables
+from leadmill.sources.tables import open_tables, read_commands
 
 DEFAULT_AS_OF = "2026-07-01"
 CLOSED_STATUSES = ("Converted", "Not Fit")
@@ -86,3 +87,48 @@ SELECT op, count(*) AS commands, count(*) FILTER (WHERE reason IS NULL) AS accep
        count(*) FILTER (WHERE reason = 's') AS unsupported_status, count(*) FILTER (WHERE reason = 'd') AS missing_due_date
 FROM r GROUP BY op
 """
+
+
+def client_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and month: leads delivered, their value and conversions, and the reviews received.
+
+    A lead is delivered by its first approval; one that was stored as approved counts for no month.
+    """
+    cat = open_tables(spark, root)
+    approval = F.when(F.col("op") == "approve", F.col("seq"))
+    written = F.when(F.col("op") == "approve", F.lit("Contacted")).otherwise(F.col("status"))
+    # Folded per lead before the shuffle, so a busy lead costs no more than others.
+    fate = L.well_formed(read_commands(spark, root, "status", "approve")).groupBy(F.col("target_id").alias("id")).agg(
+        F.min_by("issued_at", approval).alias("at"), F.max_by(written, "seq").alias("final")).where("at is not null")
+    leads = cat.leads.where(F.col("outreach_status") != L.APPROVED_OUTREACH).select("id", F.col("matched_client_id").alias("client_id"), "budget")
+    delivered = leads.where("client_id is not null").join(fate, "id").select(
+        "client_id", F.trunc("at", "month").alias("month"), F.lit(1).alias("delivered"), F.col("budget").alias("delivered_value"),
+        (F.col("final") == "Converted").cast("int").alias("converted"))
+    reviews = _reviews(cat).where("outcome = 'drafted'").select(
+        "client_id", F.trunc("submitted_at", "month").alias("month"), F.lit(1).alias("reviews"), F.col("attention_required").cast("int").alias("attention_reviews"))
+    counts = ("delivered", "delivered_value", "converted", "reviews", "attention_reviews")
+    months = delivered.unionByName(reviews, allowMissingColumns=True).groupBy("client_id", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    return months.join(client_names(cat.client_profiles).select("client_id", "client_name"), "client_id").select("client_id", "month", "client_name", *counts)
+
+
+def keyword_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and word of lead texts, converted and unfit leads, and how far conversion is above the category's."""
+    ended = open_tables(spark, root).leads.where("status in ('Converted', 'Not Fit')").select(
+        F.lower("category").alias("category"), "context", (F.col("status") == "Converted").cast("int").alias("won"))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("context", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower))
+    by_word = ended.select("category", "won", F.explode(words).alias("word")).groupBy("category", "word").agg(
+        F.sum("won").alias("converted"), F.sum(1 - F.col("won")).alias("not_fit"))
+    share = ended.groupBy("category").agg(F.avg("won").alias("_share"))
+    return by_word.join(share, "category").select(
+        "category", "word", "converted", "not_fit", (F.col("converted") / (F.col("converted") + F.col("not_fit")) - F.col("_share")).alias("lift"))
+
+
+KEYWORD_YIELD_SQL = r"""
+WITH ended AS (SELECT id, lower(category) AS category, context, CAST(status = 'Converted' AS INT) AS won
+               FROM leads WHERE status IN ('Converted', 'Not Fit')),
+words AS (SELECT DISTINCT id, category, won, lower(unnest(regexp_extract_all(context, '[\p{L}\p{Nd}]+'))) AS word FROM ended),
+share AS (SELECT category, avg(won) AS share FROM ended GROUP BY category)
+SELECT category, word, sum(won)::BIGINT AS converted, sum(1 - won)::BIGINT AS not_fit, avg(won) - any_value(share) AS lift
+FROM words JOIN share USING (category) GROUP BY category, word
+"""

@@ -27,7 +27,7 @@ CASES = [
     (LJ.reschedule_tasks, Q.RESCHEDULE_TASKS_SQL), (LJ.lifecycle_audit, Q.LIFECYCLE_AUDIT_SQL),
     (E.task_csv_export, Q.TASK_CSV_EXPORT_SQL),
     (I.lead_aging, I.LEAD_AGING_SQL), (I.client_review_summary, I.CLIENT_REVIEW_SUMMARY_SQL),
-    (I.command_outcome_summary, I.COMMAND_OUTCOME_SUMMARY_SQL),
+    (I.command_outcome_summary, I.COMMAND_OUTCOME_SUMMARY_SQL), (I.keyword_yield, I.KEYWORD_YIELD_SQL),
 ]
 
 
