@@ -1,14 +1,16 @@
 """Remove passages that were written earlier in the corpus: windows of words seen before.
 
-Every window of ``WINDOW`` words contains a phrase of ``PHRASE`` words with the smallest
-hash; equal windows have the same one. The phrases that recur anywhere in the corpus are sent
-to the shards of documents that hold them. A shard confirms their texts, compiles them into an
-Aho-Corasick automaton and streams its documents through it, which gives every place where
-a repeated window can be.
+Every window of ``WINDOW`` words contains a phrase of ``PHRASE`` words that comes first in
+an order by hashes; equal windows have the same one. The texts of these phrases are counted
+across the corpus. Those that recur are sent to the shards of documents that hold them. A
+shard compiles them into an Aho-Corasick automaton and streams its documents through it,
+which gives every place where a repeated window can be, and the phrase it holds. The hashes
+only choose phrases: whether two are equal is decided by their texts.
 
 Neighbouring windows with the same phrase form a segment, and a repeated passage consists
 of equal segments but for its ends. So segments are compared across the corpus first, and
-single windows only where one phrase occurs in different segments.
+single windows only where one phrase occurs in different segments. Segments and windows
+around one phrase are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -27,13 +29,20 @@ WINDOW = 20
 PHRASE = 8
 # Each task compiles its automata for this many shards one after the other.
 SHARDS_PER_TASK = 4
+# Text of a shard, whose phrases make one automaton: up to 50 times its size if all of them recur.
+SHARD_BYTES = 4 << 20
 LAST_ID = (1 << 63) - 1
 # Texts travel between tasks compressed.
-CODEC = pa.Codec("zstd")
+CODEC = "zstd"
 # Hashes are compared by their upper bits; the lower ones hold the place in a slice.
 PLACE_BITS = np.uint64(28)
 
-SEGMENT = "phrase long, segment long, id long, version long, start int, windows array<long>"
+SEGMENT = "phrase long, segment long, id long, version long, start int, count int, windows array<long>"
+
+
+def phrase_order(hashes: np.ndarray) -> np.ndarray:
+    """A number for every ``PHRASE`` consecutive words; the smallest one of a window marks its phrase."""
+    return words.runs_of(hashes, PHRASE)
 
 
 def _sliding_minimum(x: np.ndarray, n: int) -> np.ndarray:
@@ -47,48 +56,50 @@ def _sliding_minimum(x: np.ndarray, n: int) -> np.ndarray:
 
 
 class Segments:
-    """Runs of windows that have their smallest phrase in common, in the texts of one slice."""
+    """Runs of windows that have their first phrase in common, in the texts of one slice."""
 
     def __init__(self, part: words.Words):
         self.words = part
         self.hashes = part.hashes()
         rows = part.row_of_word()
-        phrases = words.runs_of(self.hashes, PHRASE)
-        packed = (phrases >> PLACE_BITS << PLACE_BITS) | np.arange(len(phrases), dtype=np.uint64)
+        order = phrase_order(self.hashes)
+        packed = (order >> PLACE_BITS << PLACE_BITS) | np.arange(len(order), dtype=np.uint64)
         least = _sliding_minimum(packed, WINDOW - PHRASE + 1)
         # Windows lie in one text.
         starts = np.flatnonzero(np.arange(len(least)) + WINDOW <= part.first[1:][rows[:len(least)]])
         places = (least[starts] & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
         opens = np.flatnonzero(np.diff(places, prepend=-1) != 0)
         self.place = places[opens]
-        self.phrase = phrases[self.place]
         self.start = starts[opens]
         self.count = np.diff(np.append(opens, len(starts)))
         self.row = rows[self.start]
-
-    def texts(self, at: np.ndarray) -> list[bytes]:
-        """The phrases of some segments, their words joined by one space."""
-        data, part = self.words.data, self.words
-        return [b" ".join(data[i:j].tobytes().split()) for i, j in zip(part.start[self.place[at]].tolist(), part.end[self.place[at] + PHRASE - 1].tolist())]
-
-    def located(self, automaton: ahocorasick.Automaton) -> np.ndarray:
-        """Indexes of the segments whose phrase the automaton finds."""
-        part, data, found = self.words, self.words.data.tobytes(), []
-        for row in np.unique(self.row).tolist():
-            first, last = int(part.first[row]), int(part.first[row + 1])
-            # One character for each byte, so that places count bytes.
-            line = (b" " + b" ".join(data[part.offsets[row]:part.offsets[row + 1]].split()) + b" ").decode("latin-1")
-            places = np.fromiter((end for end, _ in automaton.iter(line)), dtype=np.int64)
-            found.append(first + np.searchsorted(np.cumsum(part.end[first:last] - part.start[first:last] + 1), places) - PHRASE + 1)
-        return np.flatnonzero(np.isin(self.place, np.concatenate(found))) if found else np.zeros(0, dtype=np.int64)
+        # All words of the slice joined by one space, and where each one ends there.
+        data, ends = part.data.tobytes(), part.offsets.tolist()
+        self.line = b" ".join(w for low, high in zip(ends, ends[1:]) for w in data[low:high].split())
+        self.end = np.cumsum(part.end - part.start + 1) - 1
+
+    def phrases(self) -> list[bytes]:
+        """The phrase of each segment, its words joined by one space."""
+        first, last = self.place, self.place + PHRASE - 1
+        begin = self.end[first] - (self.words.end - self.words.start)[first]
+        return [self.line[i:j] for i, j in zip(begin.tolist(), self.end[last].tolist())]
+
+    def located(self, automaton: ahocorasick.Automaton) -> tuple[np.ndarray, np.ndarray]:
+        """Indexes of the segments whose phrase the automaton finds, and its values for them."""
+        # One character for each byte, so that places count bytes.
+        found = np.array(list(automaton.iter(f" {self.line.decode('latin-1')} ")), dtype=np.int64).reshape(-1, 2)
+        place = np.searchsorted(self.end, found[:, 0] - 1) - PHRASE + 1
+        nearest = np.searchsorted(place, self.place)
+        at = np.flatnonzero(np.append(place, -1)[nearest] == self.place)
+        return at, found[nearest[at], 1]
 
 
 def _compressed(texts: pa.Array) -> pa.Array:
-    return pa.array([CODEC.compress(t.as_buffer()).to_pybytes() for t in texts.cast(pa.large_binary())], pa.binary())
+    return pa.array([pa.compress(t.as_buffer(), CODEC, asbytes=True) for t in texts.cast(pa.large_binary())], pa.binary())
 
 
 def _expanded(packed: pa.Array, sizes: pa.Array) -> list[bytes]:
-    return [CODEC.decompress(p.as_buffer(), n).to_pybytes() for p, n in zip(packed, sizes.to_pylist())]
+    return [pa.decompress(p.as_buffer(), n, CODEC, asbytes=True) for p, n in zip(packed, sizes.to_pylist())]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,41 +109,36 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest phrase of each segment, by its hash, with the shard of its document."""
+    """The phrase of each segment with the shard of its document."""
     for batch in batches:
         shards = batch.column(1).to_numpy()
         for part in words.slices(batch.column(0)):
             own = Segments(part)
-            yield pa.RecordBatch.from_arrays([pa.array(words.signed(own.phrase)), pa.array(shards[part.first_row + own.row])], ["phrase", "shard"])
+            yield pa.RecordBatch.from_arrays([pa.array(own.phrases(), pa.binary()), pa.array(shards[part.first_row + own.row])], ["phrase", "shard"])
 
 
-def _repeated_segments(phrases: list[np.ndarray], documents: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
-    """Segments of one shard's documents that hold a phrase which recurs in the corpus."""
+def _repeated_segments(phrases: list[tuple[int, bytes]], documents: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    """Segments of one shard's documents that hold one of its numbered phrases."""
     if not phrases or not documents:
         return
-    recurring = np.concatenate(phrases).view(np.uint64)
-    ids, versions = (np.array([d[i] for d in documents], dtype=np.int64) for i in (0, 1))
-    texts = pa.array([d[2] for d in documents], pa.large_binary()).cast(pa.large_string())
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for part in words.slices(texts):
-        own = Segments(part)
-        for phrase in set(own.texts(np.flatnonzero(np.isin(own.phrase, recurring)))):
-            automaton.add_word(f" {phrase.decode('latin-1')} ")
-    if not len(automaton):
-        return
+    numbers = np.array([number for number, _ in phrases], dtype=np.int64)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for i, (_, phrase) in enumerate(phrases):
+        automaton.add_word(f" {phrase.decode('latin-1')} ", i)
     automaton.make_automaton()
-    for part in words.slices(texts):
+    ids, versions = (np.array([d[i] for d in documents], dtype=np.int64) for i in (0, 1))
+    for part in words.slices(pa.array([d[2] for d in documents], pa.large_binary()).cast(pa.large_string())):
         own = Segments(part)
-        at = own.located(automaton)
+        at, found = own.located(automaton)
         start, count = own.start[at], own.count[at]
         offsets = np.append(0, np.cumsum(count)).astype(np.int32)
         each = np.repeat(start - offsets[:-1], count) + np.arange(offsets[-1])
         row = own.row[at]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(words.signed(own.phrase[at])), pa.array(words.signed(words.spans(own.hashes, start, start + count + WINDOW - 1))),
+            [pa.array(numbers[found]), pa.array(words.signed(words.spans(own.hashes, start, start + count + WINDOW - 1))),
              pa.array(ids[part.first_row + row]), pa.array(versions[part.first_row + row]), pa.array((start - part.first[row]).astype(np.int32)),
-             pa.ListArray.from_arrays(offsets, pa.array(words.signed(words.spans(own.hashes, each, each + WINDOW))))],
-            ["phrase", "segment", "id", "version", "start", "windows"])
+             pa.array(count.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(words.signed(words.spans(own.hashes, each, each + WINDOW))))],
+            ["phrase", "segment", "id", "version", "start", "count", "windows"])
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +152,8 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from _repeated_segments(phrases, documents)
                 shard, phrases, documents = shards[low], [], []
             part = batch.slice(low, high - low)
-            phrases.append(part["phrase"].drop_null().to_numpy())
+            sent = part.filter(part["phrase"].is_valid())
+            phrases += zip(sent["number"].to_pylist(), sent["phrase"].to_pylist())
             part = part.filter(part["packed"].is_valid())
             documents += zip(part["id"].to_pylist(), part["version"].to_pylist(), _expanded(part["packed"], part["bytes"]))
     yield from _repeated_segments(phrases, documents)
@@ -174,13 +181,16 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeats(rows: DataFrame) -> DataFrame:
     """Runs of windows of ``rows`` (id, version, text) that equal earlier ones: id, version, start, count."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (SHARD_BYTES * SHARDS_PER_TASK))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("id", "version"), F.lit(tasks * SHARDS_PER_TASK)).cast("int"))
-    marks = rows.select("text", "shard").mapInArrow(_phrases, "phrase long, shard int")
+    marks = rows.select("text", "shard").mapInArrow(_phrases, "phrase binary, shard int")
     recurring = marks.groupBy("phrase").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards")).where("n > 1")
+    # Stored, so that numbers stay the same whatever is computed again.
+    recurring = cut_lineage(recurring.select(F.monotonically_increasing_id().alias("number"), "phrase", "shards"), "phrases")
     packed = rows.select("shard", "id", "version", F.octet_length("text").alias("bytes"), "text").mapInArrow(
         _pack, "shard int, id long, version long, bytes int, packed binary")
-    together = recurring.select(F.explode("shards").alias("shard"), "phrase").unionByName(packed, allowMissingColumns=True)
+    together = recurring.select(F.explode("shards").alias("shard"), "number", "phrase").unionByName(packed, allowMissingColumns=True)
     dealt = together.repartitionById(tasks, F.expr(f"shard div {SHARDS_PER_TASK}").cast("int")).sortWithinPartitions("shard")
     found = cut_lineage(dealt.mapInArrow(_by_shard, SEGMENT), "segments")
 
@@ -189,7 +199,7 @@ def repeats(rows: DataFrame) -> DataFrame:
     place = F.struct("id", "start")
     firsts = cut_lineage(found.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last")), "first-segments")
     later = found.join(firsts.where("first != last").select(*key, "first"), key).where(place != F.col("first"))
-    later = later.select("id", "version", "start", F.size("windows").alias("count"))
+    later = later.select("id", "version", "start", "count")
 
     # Different segments with the same phrase may still share windows; the first of each stands for its equals.
     mixed = firsts.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")

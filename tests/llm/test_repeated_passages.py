@@ -2,6 +2,10 @@
 
 import random
 
+import numpy as np
+import pytest
+from pyspark import cloudpickle
+
 from leadmill.llm import repeated_passages
 
 
@@ -20,7 +24,22 @@ def expected(rows):
     return result
 
 
-def test_matches_all_windows(spark):
+@pytest.fixture(params=["hashed", "weakly hashed"])
+def hashing(request, monkeypatch):
+    """Phrases are chosen by usual hashes, or by ones of two bits, which very many phrases share."""
+    if request.param == "hashed":
+        yield
+        return
+    strong = repeated_passages.phrase_order
+    weak = lambda hashes: strong(hashes) >> np.uint64(62) << np.uint64(62)
+    monkeypatch.setattr(repeated_passages, "phrase_order", weak)
+    # Tasks get this process's version of the module instead of importing it.
+    cloudpickle.register_pickle_by_value(repeated_passages)
+    yield
+    cloudpickle.unregister_pickle_by_value(repeated_passages)
+
+
+def test_matches_all_windows(spark, hashing):
     rng = random.Random(2)
     # Made-up text: few different words, so short phrases recur by chance; some passages are planted.
     new = lambda n: [rng.choice(["the", "of", "é", "\xa0x", "a|b", "ab", "z" * 30, str(rng.randrange(300))]) for _ in range(n)]
