@@ -13,6 +13,7 @@ import pytest
 from leadmill.plans import intake_jobs as J, lifecycle_jobs as LJ
 from leadmill.sources.tables import TABLES
 from leadmill.streaming.command_stream import CommandStream
+from leadmill.streaming.common import committed_batches
 from leadmill.streaming.dedup_stream import DedupStream
 from leadmill.streaming.intake_stream import IntakeStream
 from leadmill.streaming.session_stream import SessionStream
@@ -128,3 +129,15 @@ def test_operator_sessions(spark, root, order):
         expected |= {(actor, own[a], own[b - 1], b - a) for a, b in zip(opens, opens[1:])}
     found = SessionStream(spark, folder, state).sessions().collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+@pytest.mark.parametrize("size, batches", [(1 << 20, 1), (1, 3)])
+def test_a_backlog_of_small_files_is_taken_together(spark, size, batches):
+    folder, files = split_folder(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "lead_commands", 3)
+    release(folder, "lead_commands", files)
+    job = SessionStream(spark, folder, tempfile.mkdtemp(prefix="leadmill-state-"))
+    job.run(size)
+    assert len(committed_batches(spark, job.state, "hours")) == batches
+    # The last file delivers one command again.
+    seqs = spark.read.parquet(os.path.join(folder, "lead_commands.parquet")).select("seq").distinct().count()
+    assert job.sessions().groupBy().sum("commands").first()[0] == seqs
