@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadmill.operators import lifecycle as L
 from leadmill.session import apply_runtime_conf, scratch_path
 from leadmill.sources.tables import read_table
-from leadmill.streaming.common import latest_batch, read_batches, run_available, stream_table, write_batch
+from leadmill.streaming.common import BATCH_BYTES, first_deliveries, latest_batch, run_available, stream_table, write_batch
 
 SNAPSHOT_COLUMNS = ("id", "status", "notes", "owner", "outreach_status", "workflow_state", "next_action",
                     "attachment_name", "attachment_path", "attachment_type", "updated_at")
 TASK_COLUMNS = ("id", "lead_id", "owner", "status", "due_date", "first_close_seq")
-SEQ_DDL = "seq bigint"
 
 
 class CommandStream:
@@ -67,8 +66,7 @@ class CommandStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        done = read_batches(spark, self.state, "seen", SEQ_DDL, before=batch_id)
-        commands = batch.dropDuplicates(["seq"]).join(done, "seq", "left_anti").persist()
+        commands = first_deliveries(spark, self.state, "seen", batch, batch_id).persist()
         checked = L.validate_commands(commands, self.stored)
         acc = checked.where(F.col("reason").isNull()).drop("reason")
         snapshot = L.apply_to_leads(self._snapshot_before(batch_id), acc).select(
@@ -83,8 +81,8 @@ class CommandStream:
         write_batch(commands.select("seq"), self.state, "seen", batch_id)
         commands.unpersist()
 
-    def run(self, max_files_per_batch: int = 1) -> None:
-        source = stream_table(self.spark, self.root, "lead_commands", max_files_per_batch)
+    def run(self, max_bytes_per_batch: int = BATCH_BYTES) -> None:
+        source = stream_table(self.spark, self.root, "lead_commands", max_bytes_per_batch)
         run_available(source, self.handle, os.path.join(self.state, "checkpoint"))
 
     def snapshot(self) -> DataFrame:
