@@ -23,7 +23,7 @@ from leadmill.operators.scoring import score_leads
 from leadmill.session import apply_runtime_conf, cut_lineage, scratch_path
 from leadmill.sources.payloads import normalize_payloads, validation_error
 from leadmill.sources.tables import read_table
-from leadmill.streaming.common import committed_batches, path_exists, read_batches, run_available, stream_table, write_batch
+from leadmill.streaming.common import BATCH_BYTES, committed_batches, first_deliveries, path_exists, read_batches, run_available, stream_table, write_batch
 from leadmill.streaming.dedup_stream import key_digest
 
 OUTCOME_DDL = ("seq bigint, channel string, outcome string, error string, lead_id bigint, category string, "
@@ -54,10 +54,6 @@ class IntakeStream:
         self.stored = read_table(spark, root, "leads")
         self.id_base = _id_base(spark, self.state, self.stored)
 
-    def _fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        done = read_batches(self.spark, self.state, "outcomes", OUTCOME_DDL, before=batch_id).select("seq")
-        return batch.dropDuplicates(["seq"]).join(done, "seq", "left_anti")
-
     def _to_decide(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         """New payloads and earlier ones with the same keys; ``decide`` marks the new ones and those they come before."""
         earlier = read_batches(self.spark, self.state, "payloads", fresh.schema, before=batch_id)
@@ -67,7 +63,7 @@ class IntakeStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        checked = normalize_payloads(self._fresh(batch, batch_id)).withColumn("error", validation_error())
+        checked = normalize_payloads(first_deliveries(spark, self.state, "payloads", batch, batch_id)).withColumn("error", validation_error())
         fresh = dedup.drop_dup_key(dedup.with_dup_key(checked).withColumn("key", F.when(F.col("error").isNull(), key_digest())))
         write_batch(fresh, self.state, "payloads", batch_id)
         fresh = read_batches(spark, self.state, "payloads", fresh.schema, only=batch_id)
@@ -104,8 +100,8 @@ class IntakeStream:
         outcomes.unpersist()
         lead_rows.unpersist()
 
-    def run(self, max_files_per_batch: int = 1) -> None:
-        source = stream_table(self.spark, self.root, "intake_payloads", max_files_per_batch)
+    def run(self, max_bytes_per_batch: int = BATCH_BYTES) -> None:
+        source = stream_table(self.spark, self.root, "intake_payloads", max_bytes_per_batch)
         run_available(source, self.handle, os.path.join(self.state, "checkpoint"))
 
     def outcomes(self, before: int | None = None) -> DataFrame:
