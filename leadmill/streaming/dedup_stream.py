@@ -22,7 +22,7 @@ from leadmill.operators import dedup
 from leadmill.session import apply_runtime_conf, scratch_path, ship_package
 from leadmill.sources.payloads import normalize_payloads, validation_error
 from leadmill.sources.tables import read_table
-from leadmill.streaming.common import read_batches, run_available, stream_table, write_batch
+from leadmill.streaming.common import BATCH_BYTES, read_batches, run_available, stream_table, write_batch
 
 DECISIONS = "key string, seq bigint, duplicate_of_lead bigint, duplicate_of_seq bigint"
 # State of this size lives on disk, with changes saved to the checkpoint folder.
@@ -74,10 +74,10 @@ class DedupStream:
         return valid.select(key_digest().alias("key"), "seq").groupBy("key").transformWithState(
             FirstArrivals(), DECISIONS, "Update", "None", stored.groupBy("key"))
 
-    def run(self, max_files_per_batch: int = 1) -> None:
+    def run(self, max_bytes_per_batch: int = BATCH_BYTES) -> None:
         """Decide everything that has arrived since the last run."""
         self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-        source = stream_table(self.spark, self.root, "intake_payloads", max_files_per_batch)
+        source = stream_table(self.spark, self.root, "intake_payloads", max_bytes_per_batch)
         run_available(self.decisions(source), lambda df, batch_id: write_batch(df, self.state, "decisions", batch_id),
                       os.path.join(self.state, "checkpoint"), "update")
 
