@@ -36,6 +36,14 @@ def test_every_pair_is_found(spark):
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+def test_pairs_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 16)
+    monkeypatch.setattr(similar, "TILE", 5)
+    monkeypatch.setattr(similar, "CHECKED", 7)
+    test_every_pair_is_found(spark)
+    test_every_incoming_lead_with_a_near_match_gets_one(spark)
+
+
 def test_every_incoming_lead_with_a_near_match_gets_one(spark):
     stored, incoming = leads(80, 2, 1), leads(120, 3, 1000)
     found = similar.near_matches(spark.createDataFrame(incoming, SCHEMA).withColumnRenamed("id", "seq"), spark.createDataFrame(stored, SCHEMA), "seq").collect()
