@@ -44,6 +44,14 @@ def test_pairs_are_found_across_blocks(spark, monkeypatch):
     test_every_incoming_lead_with_a_near_match_gets_one(spark)
 
 
+def test_frequent_words_make_no_row_for_every_pair(spark):
+    # Made-up leads in few, frequent words: each meets hundreds of others under a word.
+    draw = random.Random(4)
+    rows = [(i, "Cleaning", "Toronto", " ".join(draw.sample([f"w{n}" for n in range(30)], 12)), 0) for i in range(1500)]
+    sets = similar._distinct_sets(similar.with_word_set(spark.createDataFrame(rows, SCHEMA)), "sets")
+    assert similar._meetings(sets, None, 0.7).count() <= 30
+
+
 def test_every_incoming_lead_with_a_near_match_gets_one(spark):
     stored, incoming = leads(80, 2, 1), leads(120, 3, 1000)
     found = similar.near_matches(spark.createDataFrame(incoming, SCHEMA).withColumnRenamed("id", "seq"), spark.createDataFrame(stored, SCHEMA), "seq").collect()
