@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from leadmill.functions.text import null_as_empty, strip_ws
 from leadmill.operators.keyed import prior_max, running_sum
+from leadmill.session import cut_lineage
 
 HOUR = 3_600_000_000
 FAR_PAST = -(1 << 62)
+# Commands of one lead that are ordered in one group.
+BUSY = 50_000
 
 
 def micros(c: Column | str) -> Column:
@@ -24,30 +27,52 @@ def lead_periods(leads: DataFrame, commands: DataFrame) -> DataFrame:
     """Stretches in which neither status nor owner of a lead changes, by arrival of its accepted commands.
 
     The first period of every lead has its stored status and owner. Each later one names the
-    command that started it; commands that change nothing start none.
+    command that started it; commands that change nothing start none. The commands of most leads
+    are ordered lead by lead; only leads with more than ``BUSY`` of them are split by arrival.
     """
     op = F.col("op")
     stored = leads.select(F.col("id").alias("lead_id"), F.col("status").alias("stored_status"), F.col("owner").alias("stored_owner"))
     status = F.when(op == "approve", F.lit("Contacted")).when(op == "status", F.col("status"))
     steps = commands.where(op.isin("status", "approve", "assign")).select(
         F.col("target_id").alias("lead_id"), "seq", "actor", "issued_at", status.alias("_status"), F.when(op == "assign", null_as_empty("owner")).alias("_owner"))
-    steps = steps.join(stored, "lead_id")
+    # At most one row for every BUSY commands, so it is broadcast.
+    busy = F.broadcast(cut_lineage(steps.groupBy("lead_id").count().where(F.col("count") > BUSY).select("lead_id"), "busy-leads"))
+    changes = _changes(steps.join(busy, "lead_id", "left_anti").join(stored, "lead_id")).unionByName(
+        _changes_of_busy(steps.join(busy, "lead_id", "left_semi").join(F.broadcast(stored.join(busy, "lead_id", "left_semi")), "lead_id")))
+    later = changes.select("lead_id", (F.col("_n") + 1).cast("bigint").alias("period"), "status", "owner", F.col("seq").alias("from_seq"),
+                           F.col("_next").alias("to_seq"), F.col("actor").alias("changed_by"), F.col("issued_at").alias("changed_at"))
+    first_change = changes.where("_n = 1").select("lead_id", F.col("seq").alias("to_seq"))
+    first = stored.join(first_change, "lead_id", "left").select(
+        "lead_id", F.lit(1).cast("bigint").alias("period"), F.col("stored_status").alias("status"), F.col("stored_owner").alias("owner"),
+        F.lit(None).cast("bigint").alias("from_seq"), "to_seq", F.lit(None).cast("string").alias("changed_by"),
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"))
+    return first.unionByName(later)
+
+
+def _changed() -> Column:
+    return ~(F.col("status").eqNullSafe(F.col("_old_status")) & F.col("owner").eqNullSafe(F.col("_old_owner")))
+
+
+def _changes(steps: DataFrame) -> DataFrame:
+    """The commands that change their lead, with their number and the seq of the next one; every lead is one group."""
+    order = Window.partitionBy("lead_id").orderBy("seq")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.withColumns({f"_old_{c}": F.coalesce(F.last(f"_{c}", ignorenulls=True).over(earlier), f"stored_{c}") for c in ("status", "owner")})
+    steps = steps.withColumns({c: F.coalesce(f"_{c}", f"_old_{c}") for c in ("status", "owner")})
+    return steps.where(_changed()).select("lead_id", "seq", "actor", "issued_at", "status", "owner", F.row_number().over(order).cast("bigint").alias("_n"),
+                                          F.lead("seq").over(order).alias("_next"))
+
+
+def _changes_of_busy(steps: DataFrame) -> DataFrame:
+    """The same for leads whose commands are too many for one group."""
     for field in ("status", "owner"):
         written = F.when(F.col(f"_{field}").isNotNull(), F.struct("seq", F.col(f"_{field}").alias("value")))
         steps = prior_max(steps, ["lead_id"], "seq", written, "_last")
         before = F.coalesce("_last.value", f"stored_{field}")
         steps = steps.withColumns({f"_old_{field}": before, field: F.coalesce(f"_{field}", before)}).drop("_last")
-    same = F.col("status").eqNullSafe(F.col("_old_status")) & F.col("owner").eqNullSafe(F.col("_old_owner"))
-    changes = steps.where(~same).withColumns({"_one": F.lit(1), "_back": -F.col("seq")})
+    changes = steps.where(_changed()).withColumns({"_one": F.lit(1), "_back": -F.col("seq")})
     changes = prior_max(running_sum(changes, ["lead_id"], "seq", "_one", "_n"), ["lead_id"], "_back", "_back", "_next")
-    later = changes.select("lead_id", (F.col("_n") + 1).alias("period"), "status", "owner", F.col("seq").alias("from_seq"), (-F.col("_next")).alias("to_seq"),
-                           F.col("actor").alias("changed_by"), F.col("issued_at").alias("changed_at"))
-    first_change = changes.groupBy("lead_id").agg(F.min("seq").alias("to_seq"))
-    first = stored.join(first_change, "lead_id", "left").select(
-        "lead_id", F.lit(1).cast("bigint").alias("period"), F.col("stored_status").alias("status"), F.col("stored_owner").alias("owner"),
-        F.lit(None).cast("bigint").alias("from_seq"), "to_seq", F.lit(None).cast("string").alias("changed_by"),
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"))
-    return first.unionByName(later)
+    return changes.select("lead_id", "seq", "actor", "issued_at", "status", "owner", "_n", (-F.col("_next")).alias("_next"))
 
 
 def states_at(periods: DataFrame, moments: DataFrame) -> DataFrame:

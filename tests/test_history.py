@@ -39,6 +39,11 @@ def test_lead_history(spark, folder):
     assert found == {k: [tuple(p) for p in v] for k, v in expected.items()}
 
 
+def test_lead_history_of_busy_leads(spark, root, monkeypatch):
+    monkeypatch.setattr(history, "BUSY", 5)
+    test_lead_history(spark, root)
+
+
 def test_state_after_any_command(spark, root):
     periods = H.lead_history(spark, root)
     moments = Catalog(spark, root).lead_commands.where("op in ('status', 'assign')").selectExpr("target_id as lead_id", "seq")
