@@ -24,6 +24,7 @@ from leadmill.session import cut_lineage, ship_package
 GROUP = ["_kcat", "_kcity"]
 LIKENESS = 0.7
 WORD_CHARACTER = r"[\p{L}\p{Nd}]"
+NO_WORD = r"[^\p{L}\p{Nd}]+"
 # Sets of one word that are packed together, and rows of a block that are compared at once.
 BLOCK = 2048
 TILE = 1024
@@ -35,8 +36,7 @@ CHECKED = 50_000
 
 def word_set(text: Column | str) -> Column:
     """The different lower-cased runs of Unicode letters and digits in a text, sorted."""
-    runs = F.regexp_extract_all(F.col(text) if isinstance(text, str) else text, F.lit(f"{WORD_CHARACTER}+"), F.lit(0))
-    return F.array_sort(F.array_distinct(F.transform(runs, F.lower)))
+    return F.sort_array(F.array_remove(F.array_distinct(F.transform(F.split(text, NO_WORD), F.lower)), ""))
 
 
 def with_word_set(leads: DataFrame) -> DataFrame:
@@ -203,7 +203,9 @@ def similar_pairs(leads: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     sets = _distinct_sets(rows, "word-sets")
     numbered = rows.join(sets.select("_set", "_no"), "_set")
     members = lambda side: numbered.select(F.col("_no").alias(f"{side}_no"), F.col("id").alias(f"{side}_id"))
-    apart = similar_sets(sets, likeness=likeness).join(members("left"), "left_no").join(members("right"), "right_no")
+    # Stored, since rows that are put in order later are read twice, and the comparison is the longest step.
+    alike = cut_lineage(similar_sets(sets, likeness=likeness), "similar-sets")
+    apart = alike.join(members("left"), "left_no").join(members("right"), "right_no")
     keys = lambda side: rows.select("_set", F.struct("_kctx", "_kbudget").alias(side)).distinct()
     copies = lambda side: rows.select("_set", F.struct("_kctx", "_kbudget").alias(side), F.col("id").alias(f"{side}_id"))
     same = keys("left").join(keys("right"), "_set").where("left < right").join(copies("left"), ["_set", "left"]).join(copies("right"), ["_set", "right"])

@@ -4,6 +4,7 @@ import random
 import re
 
 from leadmill.operators import similar
+from leadmill.plans.similar_jobs import reworded_duplicates_review
 
 SCHEMA = "id long, category string, city string, context string, budget long"
 
@@ -52,6 +53,27 @@ def test_frequent_words_make_no_row_for_every_pair(spark):
     assert similar._meetings(sets, None, 0.7).count() <= 30
 
 
+def test_texts_are_compared_once_for_the_review(spark, tmp_path, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), similar._compare
+
+    def counted(*args):
+        def run(batches):
+            def seen():
+                for batch in batches:
+                    compared.add(batch.num_rows)
+                    yield batch
+            return compare(*args)(seen())
+        return run
+
+    leads_table = spark.createDataFrame(leads(60, 5, 1), SCHEMA)
+    leads_table.write.parquet(str(tmp_path / "leads.parquet"))
+    sets = similar._distinct_sets(similar.with_word_set(leads_table), "sets")
+    blocks = similar._meetings(sets, None, 0.7).count()
+    monkeypatch.setattr(similar, "_compare", counted)
+    assert reworded_duplicates_review(spark, str(tmp_path)).count() > 0
+    assert compared.value == blocks
+
+
 def test_every_incoming_lead_with_a_near_match_gets_one(spark):
     stored, incoming = leads(80, 2, 1), leads(120, 3, 1000)
     found = similar.near_matches(spark.createDataFrame(incoming, SCHEMA).withColumnRenamed("id", "seq"), spark.createDataFrame(stored, SCHEMA), "seq").collect()
