@@ -14,6 +14,9 @@ from leadmill.sources.payloads import normalize_payloads
     ('{"budget":{},"city":[],"context":{},"lead_context":"yes"}', {"budget": 0, "city": "", "context": "yes"}),
     ('{"budget":[ ],"city":"[]","category":"{}"}', {"budget": 0, "city": "[]", "category": "{}"}),
     ('{"budget":[1]}', {"budget": None}),
+    (' {"budget":12.0,"city":"a","context":-0.50}', {"is_object": True, "budget": 12, "city": "a", "context": "-0.50"}),
+    ('{"budget":0.0} {}', {"is_object": False}),
+    (' [{"city":1}]', {"is_object": False}),
 ])
 def test_field_values(spark, body, expected):
     payloads = spark.createDataFrame([(1, "api", "a", body)], "seq long, channel string, actor string, body string").selectExpr("*", "timestamp_ntz'2026-01-01' as received_at")
