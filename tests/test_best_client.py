@@ -5,7 +5,10 @@ import random
 import numpy as np
 import pytest
 
+from leadmill.operators import matching
 from leadmill.operators.matching import ProfileSet
+from leadmill.operators.prepare import active_profiles
+from leadmill.sources.tables import open_tables
 
 
 @pytest.mark.parametrize("n_clients", [1, 7, 400])
@@ -22,3 +25,11 @@ def test_best_equals_the_highest_fit(n_clients):
     rows = np.arange(300)
     assert (best == fit.argmax(axis=1)).all() and (best_fit == fit[rows, best]).all()
     assert all((a == b[rows, best]).all() for a, b in zip(met, rules))
+
+
+def test_leads_go_to_python_once_for_all_clients(spark, root, monkeypatch):
+    monkeypatch.setattr(matching, "PROFILES_PER_SLICE", 3)
+    tables = open_tables(spark, root)
+    leads = tables.leads.select("id", "category", "city", "context", "budget")
+    plan = matching.best_client(leads, active_profiles(tables.client_profiles), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
